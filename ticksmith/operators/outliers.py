@@ -44,30 +44,6 @@ def replace_jumps(
     return out
 
 
-def _suppress(prices: np.ndarray, valid: np.ndarray, new_series: np.ndarray, state: list, cutoff: float) -> np.ndarray:
-    """Sequential band filter over one batch; ``state`` carries the previous clean
-    price (None when null) across batches of the same series."""
-    out = np.empty(len(prices), dtype="float64")
-    ok = np.empty(len(prices), dtype=bool)
-    prev = state[0]
-    hi_f, lo_f = 1.0 + cutoff, 1.0 - cutoff
-    for i in range(len(prices)):
-        if new_series[i]:
-            prev = None
-        if not valid[i]:
-            prev = None
-            ok[i] = False
-            continue
-        p = prices[i]
-        if prev is not None and (p > prev * hi_f or p < prev * lo_f):
-            p = prev
-        out[i] = p
-        ok[i] = True
-        prev = p
-    state[0] = prev
-    return np.where(ok, out, np.nan), ok
-
-
 def suppress_spikes(
     trades: DataFrame,
     keys: Sequence[str],
@@ -86,23 +62,30 @@ def suppress_spikes(
     schema = T.StructType(src.schema.fields + [T.StructField("clean_price", T.DoubleType())])
     staged = src.repartition(*keys).sortWithinPartitions(*keys, order)
 
+    hi_f, lo_f = 1.0 + float(cutoff), 1.0 - float(cutoff)
+
+    # Self-contained so that it ships to Python workers by value.
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: list = [None]
+        prev = None
         last_key = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            key_frame = pdf[keys]
-            shifted = key_frame.shift(1)
-            changed = ~(key_frame.eq(shifted) | (key_frame.isna() & shifted.isna())).all(axis=1)
-            changed = changed.to_numpy()
-            first_key = tuple(key_frame.iloc[0])
-            changed[0] = last_key is None or first_key != last_key
+            key_rows = list(pdf[keys].itertuples(index=False, name=None))
             values = pdf[price].to_numpy(dtype="float64", na_value=np.nan)
-            clean, ok = _suppress(values, ~np.isnan(values), changed, state, cutoff)
-            pdf = pdf.assign(clean_price=pd.array(np.where(ok, clean, np.nan), dtype="Float64"))
-            pdf.loc[~ok, "clean_price"] = pd.NA
-            last_key = tuple(key_frame.iloc[-1])
-            yield pdf
+            out = np.full(len(values), np.nan)
+            for i, key in enumerate(key_rows):
+                if key != last_key:
+                    prev = None
+                    last_key = key
+                p = values[i]
+                if p != p:
+                    prev = None
+                    continue
+                if prev is not None and (p > prev * hi_f or p < prev * lo_f):
+                    p = prev
+                out[i] = p
+                prev = p
+            yield pdf.assign(clean_price=pd.array(out, dtype="Float64"))
 
     return staged.mapInPandas(scan, schema)
