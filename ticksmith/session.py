@@ -3,21 +3,26 @@
 On a cluster ``spark.checkpoint.dir`` names a folder every executor can reach
 (HDFS, object store). Jobs that store tables or cut lineage write below it, each
 run in its own new subfolder, and never touch anything they did not create.
+Only a local-mode session without that setting gets a private temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    d = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for written tables")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for written tables")
+        d = tempfile.mkdtemp(prefix="ticksmith-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     return d.rstrip("/")
 
 
