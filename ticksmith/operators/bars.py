@@ -1,10 +1,14 @@
 """Right-closed OHLC bars from 10-second snapshots.
 
 A bar labelled ``t`` covers ``(t - width, t]``. Bars run every ``width`` from the
-first to the last snapshot's bar label; a bar column without a value (an empty
-bar, or one whose snapshots are all null) takes the nearest earlier bar's value.
-Bar values come from the snapshots, so a high or low inside a 10-second bucket
-is not seen; volume is the running total of the last snapshot.
+first to the last snapshot's bar label; a bar with no snapshot (a hole between
+grid ranges) copies the nearest earlier bar. Bar values come from the
+snapshots, so a high or low inside a 10-second bucket is not seen; volume is the
+running total of the last snapshot.
+
+Within one file a snapshot column is either null throughout or never null (the
+snapshots are filled both ways), so copying the previous bar whole is the same
+as filling each column from the nearest earlier bar that has a value.
 """
 
 from __future__ import annotations
@@ -19,30 +23,30 @@ BAR_COLUMNS = ["open", "high", "low", "close", "volume"]
 
 def ohlc(snapshots: DataFrame, keys: list[str], width_seconds: int = 60) -> DataFrame:
     """``snapshots`` has ``keys``, ``label``, ``price``, ``volume``; returns ``keys``,
-    ``label`` (the bar label) and the five bar columns, holes filled forward."""
-    bar = ceil_label(F.col("label"), width_seconds)
+    ``label`` (the bar label) and the five bar columns, holes filled forward.
+
+    The aggregation keeps the snapshots' partitioning by file, so neither it nor
+    the hole-filling window shuffles the snapshot rows.
+    """
     price = F.col("price")
-    non_null_price_at = F.when(price.isNotNull(), F.col("label"))
+    priced_at = F.when(price.isNotNull(), F.col("label"))
     bars = (
-        snapshots.withColumn("_bar", bar)
+        snapshots.withColumn("_bar", ceil_label(F.col("label"), width_seconds))
         .groupBy(*keys, "_bar")
         .agg(
-            F.min_by(price, non_null_price_at).alias("open"),
+            F.min_by(price, priced_at).alias("open"),
             F.max(price).alias("high"),
             F.min(price).alias("low"),
-            F.max_by(price, non_null_price_at).alias("close"),
+            F.max_by(price, priced_at).alias("close"),
             F.max_by("volume", F.when(F.col("volume").isNotNull(), F.col("label"))).alias("volume"),
         )
     )
-    span = bars.groupBy(*keys).agg(F.min("_bar").alias("_lo"), F.max("_bar").alias("_hi"))
-    grid_rows = span.select(*keys, F.explode(grid(F.col("_lo"), F.col("_hi"), width_seconds)).alias("_bar")).withColumn(
-        "_kind", F.lit(1)
-    )
-    both = grid_rows.unionByName(bars.withColumn("_kind", F.lit(0)), allowMissingColumns=True)
-    upto = Window.partitionBy(*keys).orderBy("_bar", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = [F.last(c, ignorenulls=True).over(upto).alias(c) for c in BAR_COLUMNS]
-    return (
-        both.select(*keys, "_bar", "_kind", *filled)
-        .where(F.col("_kind") == 1)
-        .select(*keys, F.col("_bar").alias("label"), *BAR_COLUMNS)
-    )
+    nxt = F.lead("_bar").over(Window.partitionBy(*keys).orderBy("_bar"))
+    bars = bars.withColumn("_next", nxt)
+    gap_end = F.timestamp_add("SECOND", F.lit(-int(width_seconds)), F.col("_next"))
+    own = F.array(F.col("_bar"))
+    copies = F.when(
+        F.col("_next").isNotNull() & (gap_end > F.col("_bar")),
+        F.concat(own, F.slice(grid(F.col("_bar"), gap_end, width_seconds), 2, 1 << 30)),
+    ).otherwise(own)
+    return bars.select(*keys, F.explode(copies).alias("label"), *BAR_COLUMNS)

@@ -19,6 +19,7 @@ from ticksmith.functions.timefmt import (
     steps_between,
 )
 from ticksmith.operators.resample import SIDE_COLUMNS, SNAPSHOT_STEP_SECONDS, VALUE_COLUMNS
+from ticksmith.functions.paths import ticker_from_path
 from ticksmith.operators.ticks import DELIVERY
 
 
@@ -44,50 +45,101 @@ def pad_session(
     )
 
 
-def grid_labels(padded: DataFrame, step_seconds: int = SNAPSHOT_STEP_SECONDS) -> DataFrame:
-    """One row per delivery and grid label: the union of the three side ranges."""
-    empty = F.array().cast("array<timestamp_ntz>")
-    labels = F.array_distinct(
-        F.concat(
-            grid(F.col("grid_start"), F.col("grid_end"), step_seconds),
-            F.coalesce(grid(F.col("lo_ask"), F.col("hi_ask"), step_seconds), empty),
-            F.coalesce(grid(F.col("lo_bid"), F.col("hi_bid"), step_seconds), empty),
+def _has_hole(step_seconds: int = SNAPSHOT_STEP_SECONDS) -> F.Column:
+    """Whether the three ranges leave a gap: sorted by start, each must begin at
+    most one step after the furthest end so far."""
+    ranges = F.array_sort(
+        F.filter(
+            F.array(
+                F.struct(F.col("grid_start").alias("s"), F.col("grid_end").alias("e")),
+                F.struct(F.col("lo_ask").alias("s"), F.col("hi_ask").alias("e")),
+                F.struct(F.col("lo_bid").alias("s"), F.col("hi_bid").alias("e")),
+            ),
+            lambda r: r["s"].isNotNull(),
         )
     )
-    return padded.select(
-        *DELIVERY,
-        "lo_last",
-        "hi_last",
-        "lo_ask",
-        "hi_ask",
-        "lo_bid",
-        "hi_bid",
-        "grid_start",
-        "grid_end",
-        F.explode(labels).alias("label"),
-    )
+    n = F.size(ranges)
 
+    def part(i: int, f: str) -> F.Column:
+        return F.try_element_at(ranges, F.lit(i))[f]
 
-def filled_grid(buckets: DataFrame, padded: DataFrame, step_seconds: int = SNAPSHOT_STEP_SECONDS) -> DataFrame:
-    """Grid rows with, per value column ``c``, ``ff_c`` (last non-null at or before
-    the label) and ``bf_c`` (first non-null of the delivery, for leading gaps).
+    def after(ts: F.Column) -> F.Column:
+        return F.timestamp_add("SECOND", F.lit(int(step_seconds)), ts)
+
+    gap2 = (n >= 2) & (part(2, "s") > after(part(1, "e")))
+    gap3 = (n >= 3) & (part(3, "s") > after(F.greatest(part(1, "e"), part(2, "e"))))
+    return gap2 | gap3
+
+
+def _on_grid(x: F.Column) -> F.Column:
+    """Whether label ``x`` lies in the trade grid or in a quote side's range."""
+    def inside(lo: str, hi: str) -> F.Column:
+        return F.coalesce((x >= F.col(lo)) & (x <= F.col(hi)), F.lit(False))
+
+    return inside("grid_start", "grid_end") | inside("lo_ask", "hi_ask") | inside("lo_bid", "hi_bid")
+
+
+BOUND_COLUMNS = ["lo_last", "hi_last", "lo_ask", "hi_ask", "lo_bid", "hi_bid", "grid_start", "grid_end"]
 
-    Grid rows and bucket rows are unioned and ordered by label, buckets first, so
-    one window pass per delivery does the as-of lookup: no join of grid to buckets.
-    """
-    grid_rows = grid_labels(padded, step_seconds).withColumn("_kind", F.lit(1))
-    bucket_rows = buckets.select(*DELIVERY, "label", *VALUE_COLUMNS).withColumn("_kind", F.lit(0))
-    both = grid_rows.unionByName(bucket_rows, allowMissingColumns=True)
 
-    order = Window.partitionBy(*DELIVERY).orderBy("label", "_kind")
+def filled_grid(
+    buckets: DataFrame,
+    open_time: str = SESSION_OPEN,
+    close_time: str = SESSION_CLOSE,
+    step_seconds: int = SNAPSHOT_STEP_SECONDS,
+) -> DataFrame:
+    """Grid rows of every delivery with trades, with ``ticker``, the side ranges,
+    and per value column ``c``: ``ff_c`` (last non-null at or before the label) and
+    ``bf_c`` (first non-null of the delivery, for leading gaps).
+
+    Everything is computed on the sparse bucket rows, in one window pass per
+    delivery: side ranges, the padded trade grid, both fills, and the next
+    bucket's label. Each bucket then holds its values until the next bucket (the
+    first one also back to the grid's start), so the grid rows are generated by
+    ``explode`` at the very end and are never shuffled or sorted. Labels in a
+    hole between ranges are skipped.
+    """
+    # The grid is some 200 times larger than the buckets. Adaptive execution sizes
+    # partitions by shuffled bytes and would pack the buckets into one task, so
+    # the partition count of this exchange is fixed to the session's setting.
+    parts = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    b = buckets.repartition(parts, *DELIVERY)
+    order = Window.partitionBy(*DELIVERY).orderBy("label")
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cols = []
+    for side in ("last", "ask", "bid"):
+        lab = F.when(F.col(f"has_{side}"), F.col("label"))
+        cols += [F.min(lab).over(whole).alias(f"lo_{side}"), F.max(lab).over(whole).alias(f"hi_{side}")]
     for c in VALUE_COLUMNS:
         cols.append(F.last(c, ignorenulls=True).over(upto).alias(f"ff_{c}"))
         cols.append(F.first(c, ignorenulls=True).over(whole).alias(f"bf_{c}"))
-    keep = [*DELIVERY, "label", "lo_last", "hi_last", "lo_ask", "hi_ask", "lo_bid", "hi_bid", "_kind"]
-    return both.select(*keep, *cols).where(F.col("_kind") == 1).drop("_kind")
+    cols += [F.lead("label").over(order).alias("_next"), F.lag("label").over(order).isNull().alias("_first")]
+    w = b.select(*DELIVERY, "label", *cols).where(F.col("lo_last").isNotNull())
+
+    lo = F.col("lo_last")
+    w = (
+        w.withColumn("grid_start", F.least(lo, at_time_of_day(lo, open_time)))
+        .withColumn("grid_end", F.greatest(F.col("hi_last"), at_time_of_day(lo, close_time)))
+        .withColumn("has_hole", _has_hole(step_seconds))
+    )
+    grid_lo = F.least("grid_start", "lo_ask", "lo_bid")
+    grid_hi = F.greatest("grid_end", "hi_ask", "hi_bid")
+    start = F.when(F.col("_first"), grid_lo).otherwise(F.col("label"))
+    end = F.coalesce(F.timestamp_add("SECOND", F.lit(-int(step_seconds)), F.col("_next")), grid_hi)
+    span = grid(start, end, step_seconds)
+    labels = F.when(end >= start, F.when(F.col("has_hole"), F.filter(span, _on_grid)).otherwise(span))
+
+    exploded = w.select(
+        *DELIVERY, ticker_from_path(F.col("src_path")).alias("ticker"), "label", *BOUND_COLUMNS, *[f"{p}_{c}" for c in VALUE_COLUMNS for p in ("ff", "bf")],
+        F.explode(labels).alias("_g"),
+    )
+    before_first = F.col("_g") < F.col("label")
+    out = [*DELIVERY, "ticker", F.col("_g").alias("label"), *BOUND_COLUMNS]
+    for c in VALUE_COLUMNS:
+        out.append(F.when(before_first, F.lit(None)).otherwise(F.col(f"ff_{c}")).alias(f"ff_{c}"))
+        out.append(F.col(f"bf_{c}"))
+    return exploded.select(*out)
 
 
 def aligned(filled: DataFrame) -> DataFrame:
@@ -107,6 +159,7 @@ def back_filled(filled: DataFrame) -> DataFrame:
     """Forward fill, then leading gaps from the first later value of the delivery."""
     return filled.select(
         *DELIVERY,
+        "ticker",
         "label",
         *[F.coalesce(F.col(f"ff_{c}"), F.col(f"bf_{c}")).alias(c) for c in VALUE_COLUMNS],
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ticksmith.functions.paths import file_name_from_path, ticker_from_path
 from ticksmith.functions.timefmt import SESSION_OPEN, at_time_of_day, date_text, parse_tick_time, time_text
-from ticksmith.operators.running import DEFAULT_BLOCK_ROWS, running_sum
+from ticksmith.operators.running import DEFAULT_BLOCK_ROWS
 
 DELIVERY = ["src_path", "arrived_at"]
 
@@ -88,6 +88,11 @@ def deliveries(lines: DataFrame, which: str = "earliest", open_time: str = SESSI
     per = lines.groupBy(*DELIVERY).agg(
         F.min_by("ts_raw", F.when(F.col("ts_raw").isNotNull(), F.col("line_no"))).alias("first_time")
     )
+    return _choose(per, which, open_time)
+
+
+def _choose(per: DataFrame, which: str, open_time: str) -> DataFrame:
+    """Keep the chosen deliveries of a one-row-per-delivery table and add ``shifted``."""
     if which == "earliest":
         first_arrival = F.min("arrived_at").over(Window.partitionBy("src_path"))
         per = per.withColumn("_first", first_arrival).where(F.col("arrived_at") == F.col("_first")).drop("_first")
@@ -97,21 +102,74 @@ def deliveries(lines: DataFrame, which: str = "earliest", open_time: str = SESSI
     return per.withColumn("shifted", shifted)
 
 
-def corrected_lines(
-    raw: DataFrame, which: str = "earliest", open_time: str = SESSION_OPEN, clock_rule: bool = True
-) -> DataFrame:
-    """Every line of the chosen deliveries with ``ts``, its time after the clock rule.
+SIDE_SUMS = {s: f"_sum_{s}" for s in SIDE_OF_TYPE.values()}
+SIDE_OFFSETS = {s: f"_off_{s}" for s in SIDE_OF_TYPE.values()}
+
+
+def staged_lines(raw: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Landed lines clustered by (delivery, block of ``block_rows`` line numbers).
+
+    This is the one shuffle of raw lines. A very large file spreads over many
+    blocks, so no task holds more than one block of one delivery. Times are
+    parsed after the shuffle, where the work is spread over all partitions.
+    """
+    lines = raw.select(*DELIVERY, "line_no", "times", "type", "value", "size").withColumn(
+        "_blk", F.expr(f"line_no div {int(block_rows)}")
+    )
+    return lines.repartition(*DELIVERY, "_blk").withColumn("ts_raw", parse_tick_time(F.col("times")))
+
 
-    Lines whose time text is invalid keep ``ts`` null; nothing is dropped here.
+def block_facts(staged: DataFrame, which: str = "earliest", open_time: str = SESSION_OPEN,
+                clock_rule: bool = True) -> DataFrame:
+    """One row per block of a chosen delivery: the delivery's first stamped time,
+    clock flag and ticker, and per side the sizes of all earlier blocks.
+
+    Built from per-block aggregates (no shuffle of lines: the staged lines are
+    already clustered by block), so it holds one row per block.
     """
-    lines = typed_lines(raw)
-    chosen = deliveries(lines, which, open_time)
+    valid = F.col("ts_raw").isNotNull()
+    side = side_of(F.col("type"))
+    aggs = [
+        F.min_by("ts_raw", F.when(valid, F.col("line_no"))).alias("_first_ts"),
+        F.min(F.when(valid, F.col("line_no"))).alias("_first_line"),
+    ]
+    aggs += [F.sum(F.when(valid & (side == s), F.col("size"))).alias(c) for s, c in SIDE_SUMS.items()]
+    blocks = staged.groupBy(*DELIVERY, "_blk").agg(*aggs)
+
+    per = blocks.groupBy(*DELIVERY).agg(F.min_by("_first_ts", F.col("_first_line")).alias("first_time"))
+    chosen = _choose(per, which, open_time)
     if not clock_rule:
         chosen = chosen.withColumn("shifted", F.lit(False))
+    chosen = chosen.withColumn("ticker", ticker_from_path(F.col("src_path")))
+
+    earlier = Window.partitionBy(*DELIVERY).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        *DELIVERY,
+        "_blk",
+        *[F.coalesce(F.sum(SIDE_SUMS[s]).over(earlier), F.lit(0)).cast("long").alias(c) for s, c in SIDE_OFFSETS.items()],
+    )
+    return offsets.join(chosen, DELIVERY)
+
+
+def corrected_lines(
+    raw: DataFrame,
+    which: str = "earliest",
+    open_time: str = SESSION_OPEN,
+    clock_rule: bool = True,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """Every line of the chosen deliveries with ``ts``, its time after the clock rule,
+    and ``ticker``. Lines whose time text is invalid keep ``ts`` null; nothing is
+    dropped here. The block columns are kept for the running sizes."""
+    staged = staged_lines(raw, block_rows)
+    facts = block_facts(staged, which, open_time, clock_rule)
     ts = F.when(
         F.col("shifted"), F.timestamp_add("HOUR", F.lit(CLOCK_SHIFT_HOURS), F.col("ts_raw"))
     ).otherwise(F.col("ts_raw"))
-    return lines.join(chosen.select(*DELIVERY, "first_time", "shifted"), DELIVERY).withColumn("ts", ts)
+    # The staged lines are already clustered by (delivery, block); a hash join
+    # built on the small facts side keeps them where they are: no broadcast of
+    # the lines, no sort, no second shuffle.
+    return staged.join(facts.hint("shuffle_hash"), [*DELIVERY, "_blk"]).withColumn("ts", ts)
 
 
 def split_sides(corrected: DataFrame) -> DataFrame:
@@ -121,9 +179,20 @@ def split_sides(corrected: DataFrame) -> DataFrame:
     )
 
 
-def with_running_size(sides: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Add ``running``: cumulative size per delivery and side in file order (line_no)."""
-    return running_sum(sides, [*DELIVERY, "side"], "line_no", "size", "running", block_rows)
+def with_running_size(sides: DataFrame) -> DataFrame:
+    """Add ``running``: cumulative size per delivery and side in file order (line_no).
+
+    The earlier blocks' total comes from the block facts; inside the block a
+    window runs over the lines already clustered there.
+    """
+    inside = Window.partitionBy(*DELIVERY, "_blk", "side").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    offset = F.lit(None).cast("long")
+    for s, c in SIDE_OFFSETS.items():
+        offset = F.when(F.col("side") == s, F.col(c)).otherwise(offset)
+    running = F.when(F.col("size").isNotNull(), offset + F.sum("size").over(inside))
+    return sides.withColumn("running", running.cast("long"))
 
 
 def quarantine(corrected: DataFrame) -> DataFrame:

@@ -53,14 +53,14 @@ class TickCleaning:
 
     def corrected(self) -> DataFrame:
         o = self.opt
-        return tk.corrected_lines(self.raw, o.which, o.open_time, o.clock_rule)
+        return tk.corrected_lines(self.raw, o.which, o.open_time, o.clock_rule, o.block_rows)
 
     def sides(self) -> DataFrame:
         return tk.split_sides(self.corrected())
 
     def running(self) -> DataFrame:
         """Side lines with running sizes, and trade prices spike-filtered when asked."""
-        lines = tk.with_running_size(self.sides(), self.opt.block_rows)
+        lines = tk.with_running_size(self.sides())
         if self.opt.spike_cutoff is None:
             return lines
         trades = lines.where(F.col("side") == "last")
@@ -78,15 +78,16 @@ class TickCleaning:
     def padded(self, buckets: DataFrame | None = None) -> DataFrame:
         b = self.buckets() if buckets is None else buckets
         o = self.opt
-        return grid_ops.pad_session(rs.series_bounds_wide(b), o.open_time, o.close_time, o.step_seconds)
+        bounds = rs.series_bounds_wide(b).withColumn("ticker", ticker_from_path(F.col("src_path")))
+        return grid_ops.pad_session(bounds, o.open_time, o.close_time, o.step_seconds)
 
     def filled(self) -> DataFrame:
-        b = self.buckets()
-        return grid_ops.filled_grid(b, self.padded(b), self.opt.step_seconds)
+        o = self.opt
+        return grid_ops.filled_grid(self.buckets(), o.open_time, o.close_time, o.step_seconds)
 
     def keyed_snapshots(self) -> DataFrame:
         """Snapshots keyed by delivery and label, with the ticker."""
-        return grid_ops.back_filled(self.filled()).withColumn("ticker", ticker_from_path(F.col("src_path")))
+        return grid_ops.back_filled(self.filled())
 
     def keyed_bars(self, width_seconds: int = 60, snapshots: DataFrame | None = None) -> DataFrame:
         snaps = self.keyed_snapshots() if snapshots is None else snapshots
