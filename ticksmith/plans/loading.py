@@ -22,7 +22,6 @@ from ticksmith.plans.store import TickStore
 
 KEY = ["ticker", "date", "time"]
 ORDER = ["arrived_at", "src_path"]
-UNLISTED = "unlisted_ticker"
 
 
 def only_tickers(raw: DataFrame, tickers: Sequence[str] | None) -> DataFrame:
@@ -39,40 +38,51 @@ class DeliveryOutputs:
 
 
 def delivery_outputs(raw: DataFrame, options: CleaningOptions | None = None) -> DeliveryOutputs:
-    """Snapshots and bars of every delivery from its own lines, checkpointed once
-    because validation and the write both read them."""
+    """Snapshots and bars of every delivery from its own lines (lazy).
+
+    Validation reads only small per-delivery summaries and the rows of deliveries
+    whose label ranges overlap; the write reads the rows again. Recomputing the
+    plan is cheaper than caching millions of wide rows."""
     opt = options or CleaningOptions()
     opt = CleaningOptions(**{**opt.__dict__, "which": "all"})
     run = TickCleaning(raw, opt)
-    snaps = run.keyed_snapshots().checkpoint()
+    snaps = run.keyed_snapshots()
     bars = run.keyed_bars(60, snaps)
     return DeliveryOutputs(
-        with_date_time(snaps).select(*tk.DELIVERY, *SNAPSHOT_COLUMNS),
-        with_date_time(bars).select(*tk.DELIVERY, *BAR_COLUMNS),
+        with_date_time(snaps).select(*tk.DELIVERY, "label", *SNAPSHOT_COLUMNS),
+        with_date_time(bars).select(*tk.DELIVERY, "label", *BAR_COLUMNS),
     )
 
 
-def unlisted_batches(rows: DataFrame, tickers: DataFrame) -> DataFrame:
-    listed = tickers.select(F.col("ticker_name").alias("ticker")).where(F.col("ticker").isNotNull()).distinct()
-    per = rows.select(*tk.DELIVERY, "ticker").distinct()
-    return per.join(listed, "ticker", "left_anti").select(*tk.DELIVERY).withColumn("reason", F.lit(UNLISTED))
-
+def append_batches(store: TickStore, table: str, rows: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
+    """Resolve and append; returns one decision row per batch holding rows.
 
-def append_batches(
-    store: TickStore, table: str, rows: DataFrame, prechecked: DataFrame | None = None
-) -> DataFrame:
-    """Resolve and append; returns one decision row per batch holding rows."""
+    Keys come from the unique grid labels of one delivery, so a batch never holds
+    a key twice; only collisions across deliveries and with stored keys are
+    searched for."""
     existing = store.read(table).select(*KEY)
-    decisions = batches.resolve(rows, tk.DELIVERY, ORDER, KEY, prechecked, existing).checkpoint()
+    stored_at = F.concat_ws(" ", F.col("date"), F.col("time")).try_cast("timestamp_ntz")
+    decisions = batches.resolve(
+        rows,
+        tk.DELIVERY,
+        ORDER,
+        KEY,
+        stored_keys=existing,
+        group="ticker",
+        position="label",
+        stored_position=stored_at,
+        listed=None if tickers is None else (tickers, "ticker_name"),
+        unique_in_batch=True,
+    )
     accepted = rows.join(decisions.where("accepted").select(*tk.DELIVERY), tk.DELIVERY, "left_semi")
-    store.write(accepted.drop(*tk.DELIVERY), table)
+    store.write(accepted.drop(*tk.DELIVERY, "label"), table)
     return decisions
 
 
 def append_snapshots(raw: DataFrame, tickers: DataFrame, store: TickStore) -> DataFrame:
     """Append every delivery's snapshots to market_tick; returns the decisions."""
     out = delivery_outputs(raw)
-    return append_batches(store, "market_tick", out.snapshots, unlisted_batches(out.snapshots, tickers))
+    return append_batches(store, "market_tick", out.snapshots, tickers)
 
 
 def append_bars(raw: DataFrame, store: TickStore) -> DataFrame:
@@ -118,7 +128,7 @@ def clean_ticks(
             "append"
         ).parquet(quarantine_path)
     out = delivery_outputs(raw)
-    snap_dec = append_batches(store, "market_tick", out.snapshots, unlisted_batches(out.snapshots, tickers_table))
+    snap_dec = append_batches(store, "market_tick", out.snapshots, tickers_table)
     bar_dec = append_batches(store, "ohlc", out.bars)
     snap_n = out.snapshots.groupBy(*tk.DELIVERY).agg(F.count(F.lit(1)).alias("_sn"))
     bar_n = out.bars.groupBy(*tk.DELIVERY).agg(F.count(F.lit(1)).alias("_bn"))

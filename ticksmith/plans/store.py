@@ -2,8 +2,8 @@
 
 Fact tables (tick_data, market_tick, ohlc, trades) are partitioned by ``date``
 and, inside each date, written sorted by ticker and time so that Parquet min/max
-statistics let a ticker lookup skip row groups. Writes rebalance on (date,
-ticker) so adaptive execution splits a very large day instead of one task
+statistics let a ticker lookup skip row groups. Writes rebalance on date, so each day lands in
+few files, and adaptive execution splits a very large day instead of one task
 writing it.
 """
 
@@ -32,7 +32,7 @@ class TickStore:
         df = conform(df, table)
         w = df
         if table in PARTITIONED_BY_DATE:
-            w = df.hint("rebalance", "date", "ticker").sortWithinPartitions("date", "ticker", "time")
+            w = df.hint("rebalance", "date").sortWithinPartitions("date", "ticker", "time")
             w.write.mode(mode).partitionBy("date").parquet(self.path(table))
         else:
             w.write.mode(mode).parquet(self.path(table))
