@@ -188,10 +188,19 @@ def write_csv(df: DataFrame, folder: str) -> None:
     df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(folder)
 
 
+# Read-side stand-in for a quoted empty field, so that it stays an empty string
+# while an unquoted empty field reads as null.
+_EMPTY_MARK = "\u0001"
+
+
 def read_csv_as(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read CSV files with a header and cast each column by name to ``table``'s types."""
-    raw = spark.read.options(**CSV_OPTIONS).csv(folder)
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES[table].fields])
+    raw = spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(folder)
+    cols = []
+    for f in TABLES[table].fields:
+        c = F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name))
+        cols.append(c.cast(f.dataType).alias(f.name))
+    return raw.select(*cols)
 
 
 def export_csv(trades: DataFrame, folder: str) -> DataFrame:
