@@ -9,6 +9,7 @@ rejected batches with their reasons.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,14 @@ from pyspark.sql import functions as F
 from ticksmith.functions.paths import ticker_from_path
 from ticksmith.operators import batches
 from ticksmith.operators import ticks as tk
-from ticksmith.plans.snapshots import BAR_COLUMNS, SNAPSHOT_COLUMNS, CleaningOptions, TickCleaning, with_date_time
+from ticksmith.plans.snapshots import (
+    BAR_COLUMNS,
+    SNAPSHOT_COLUMNS,
+    CleaningOptions,
+    TickCleaning,
+    bars_from_snapshots,
+    with_date_time,
+)
 from ticksmith.plans.store import TickStore
 
 KEY = ["ticker", "date", "time"]
@@ -37,29 +45,39 @@ class DeliveryOutputs:
     bars: DataFrame
 
 
-def delivery_outputs(raw: DataFrame, options: CleaningOptions | None = None) -> DeliveryOutputs:
-    """Snapshots and bars of every delivery from its own lines (lazy).
+def _stage(df: DataFrame, store: TickStore, name: str) -> DataFrame:
+    """Write ``df`` once as a table under the store's run folder and read it back.
 
-    Validation reads only small per-delivery summaries and the rows of deliveries
-    whose label ranges overlap; the write reads the rows again. Recomputing the
-    plan is cheaper than caching millions of wide rows."""
+    Validation and the write read it several times; a written table computes the
+    cleaning plan once and cuts its lineage."""
+    path = f"{store.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def delivery_outputs(raw: DataFrame, store: TickStore, options: CleaningOptions | None = None) -> DeliveryOutputs:
+    """Snapshots of every delivery from its own lines, staged once, and the bars
+    derived from them (lazy)."""
     opt = options or CleaningOptions()
     opt = CleaningOptions(**{**opt.__dict__, "which": "all"})
-    run = TickCleaning(raw, opt)
-    snaps = run.keyed_snapshots()
-    bars = run.keyed_bars(60, snaps)
-    return DeliveryOutputs(
-        with_date_time(snaps).select(*tk.DELIVERY, "label", *SNAPSHOT_COLUMNS),
-        with_date_time(bars).select(*tk.DELIVERY, "label", *BAR_COLUMNS),
+    snaps = with_date_time(TickCleaning(raw, opt).keyed_snapshots()).select(
+        *tk.DELIVERY, "label", *SNAPSHOT_COLUMNS
     )
+    staged = _stage(snaps, store, "snapshots")
+    bars = bars_from_snapshots(staged, [*tk.DELIVERY, "ticker"]).select(*tk.DELIVERY, "label", *BAR_COLUMNS)
+    return DeliveryOutputs(staged, bars)
 
 
-def append_batches(store: TickStore, table: str, rows: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
+def append_batches(
+    store: TickStore, table: str, rows: DataFrame, tickers: DataFrame | None = None, staged: bool = False
+) -> DataFrame:
     """Resolve and append; returns one decision row per batch holding rows.
 
     Keys come from the unique grid labels of one delivery, so a batch never holds
     a key twice; only collisions across deliveries and with stored keys are
     searched for."""
+    if not staged:
+        rows = _stage(rows, store, table)
     existing = store.read(table).select(*KEY)
     stored_at = F.concat_ws(" ", F.col("date"), F.col("time")).try_cast("timestamp_ntz")
     decisions = batches.resolve(
@@ -81,14 +99,14 @@ def append_batches(store: TickStore, table: str, rows: DataFrame, tickers: DataF
 
 def append_snapshots(raw: DataFrame, tickers: DataFrame, store: TickStore) -> DataFrame:
     """Append every delivery's snapshots to market_tick; returns the decisions."""
-    out = delivery_outputs(raw)
-    return append_batches(store, "market_tick", out.snapshots, tickers)
+    out = delivery_outputs(raw, store)
+    return append_batches(store, "market_tick", out.snapshots, tickers, staged=True)
 
 
 def append_bars(raw: DataFrame, store: TickStore) -> DataFrame:
     """Append every delivery's one-minute bars to ohlc; returns the decisions."""
-    out = delivery_outputs(raw)
-    return append_batches(store, "ohlc", out.bars)
+    out = delivery_outputs(raw, store)
+    return append_batches(store, "ohlc", _stage(out.bars, store, "bars"), staged=True)
 
 
 def store_tick_data(raw: DataFrame, store: TickStore) -> DataFrame:
@@ -127,11 +145,12 @@ def clean_ticks(
         q.select("src_path", "arrived_at", "line_no", "times", "type", "value", "size", "reason").write.mode(
             "append"
         ).parquet(quarantine_path)
-    out = delivery_outputs(raw)
-    snap_dec = append_batches(store, "market_tick", out.snapshots, tickers_table)
-    bar_dec = append_batches(store, "ohlc", out.bars)
+    out = delivery_outputs(raw, store)
+    bars = _stage(out.bars, store, "bars")
+    snap_dec = append_batches(store, "market_tick", out.snapshots, tickers_table, staged=True)
+    bar_dec = append_batches(store, "ohlc", bars, staged=True)
     snap_n = out.snapshots.groupBy(*tk.DELIVERY).agg(F.count(F.lit(1)).alias("_sn"))
-    bar_n = out.bars.groupBy(*tk.DELIVERY).agg(F.count(F.lit(1)).alias("_bn"))
+    bar_n = bars.groupBy(*tk.DELIVERY).agg(F.count(F.lit(1)).alias("_bn"))
     per = dropped_lines(raw)
     s = snap_dec.select(*tk.DELIVERY, F.col("accepted").alias("_s_ok"))
     b = bar_dec.select(*tk.DELIVERY, F.col("accepted").alias("_b_ok"))
