@@ -173,9 +173,23 @@ def backfill_changes(filled: DataFrame) -> DataFrame:
     return back_filled(filled.where(changed))
 
 
-def fill_grid_long(resampled: DataFrame, bounds_long: DataFrame, step_seconds: int = SNAPSHOT_STEP_SECONDS) -> DataFrame:
-    """Per delivery and side: every label from lo to hi, with the bucket's values or nulls."""
-    rows = bounds_long.select(
-        *DELIVERY, "side", F.explode(grid(F.col("lo"), F.col("hi"), step_seconds)).alias("label")
+def fill_grid_long(resampled: DataFrame, step_seconds: int = SNAPSHOT_STEP_SECONDS) -> DataFrame:
+    """Per delivery and side: every label from its first to its last bucket, with
+    the bucket's values where it has one and nulls elsewhere (nothing filled).
+
+    Each bucket emits its own label and the empty labels up to the next bucket,
+    so the rows are generated after a window over the buckets, with no join.
+    """
+    parts = int(resampled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    w = Window.partitionBy(*DELIVERY, "side").orderBy("label")
+    spans = resampled.repartition(parts, *DELIVERY, "side").withColumn("_next", F.lead("label").over(w))
+    end = F.coalesce(F.timestamp_add("SECOND", F.lit(-int(step_seconds)), F.col("_next")), F.col("label"))
+    rows = spans.select(*DELIVERY, "side", "label", "price", "size", F.explode(grid(F.col("label"), end, step_seconds)).alias("_g"))
+    own = F.col("_g") == F.col("label")
+    return rows.select(
+        *DELIVERY,
+        "side",
+        F.col("_g").alias("label"),
+        F.when(own, F.col("price")).alias("price"),
+        F.when(own, F.col("size")).alias("size"),
     )
-    return rows.join(resampled, [*DELIVERY, "side", "label"], "left")

@@ -91,10 +91,8 @@ def series_bounds(raw: DataFrame) -> DataFrame:
 
 
 def fill_grid(raw: DataFrame) -> DataFrame:
-    run = earliest(raw)
-    resampled = rs.resample_last(run.running())
-    bounds = rs.series_bounds_long(rs.series_bounds_wide(run.buckets()))
-    return grid_ops.fill_grid_long(resampled, bounds).select("src_path", "side", "label", "price", "size")
+    resampled = rs.resample_last(earliest(raw).running())
+    return grid_ops.fill_grid_long(resampled).select("src_path", "side", "label", "price", "size")
 
 
 def pad_to_open(raw: DataFrame) -> DataFrame:
