@@ -30,7 +30,7 @@ STORED_KEY = "stored_key"
 UNLISTED = "unlisted_ticker"
 
 
-def _contested_by_range(ranges: DataFrame, batch: list[str], group: str) -> DataFrame:
+def contested_by_range(ranges: DataFrame, batch: list[str], group: str) -> DataFrame:
     """Batches whose [lo, hi] overlaps another batch's range in the same group.
 
     Sorted by start within a group, a range overlaps an earlier one iff it starts
@@ -124,7 +124,7 @@ def resolve(
                 "_hi",
             )
             ranges = ranges.unionByName(pseudo)
-        in_contest = _contested_by_range(ranges, batch, group).where(F.col(batch[0]).isNotNull()).persist()
+        in_contest = contested_by_range(ranges, batch, group).where(F.col(batch[0]).isNotNull()).persist()
         contest_rows = valid_rows.join(in_contest, batch, "left_semi")
         clear = all_batches.join(in_contest, batch, "left_anti")
         if stored is not None:

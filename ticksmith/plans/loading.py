@@ -178,9 +178,18 @@ def clean_ticks(
 
 def check_snapshot_keys(raw: DataFrame) -> DataFrame:
     """Deliveries whose snapshots hold a key also held by an earlier delivery
-    ('stored_key') or twice within themselves ('repeated_key')."""
+    ('stored_key') or twice within themselves ('repeated_key').
+
+    Only deliveries whose (ticker, label) range overlaps another delivery's can
+    share a key, and a delivery's labels are unique, so the key-level grouping
+    runs over the rows of overlapping deliveries only."""
     run = TickCleaning(raw, CleaningOptions(which="all"))
-    rows = with_date_time(run.keyed_snapshots()).select(*tk.DELIVERY, *KEY)
+    rows = with_date_time(run.keyed_snapshots()).select(*tk.DELIVERY, "label", *KEY)
+    ranges = rows.groupBy(*tk.DELIVERY).agg(
+        F.first("ticker").alias("ticker"), F.min("label").alias("_lo"), F.max("label").alias("_hi")
+    )
+    overlapping = batches.contested_by_range(ranges, tk.DELIVERY, "ticker")
+    rows = rows.join(overlapping, tk.DELIVERY, "left_semi").drop("label")
     per = rows.groupBy(*KEY, *tk.DELIVERY).agg(F.count(F.lit(1)).alias("_c"))
     first = per.groupBy(*KEY).agg(F.min(F.struct(*[F.col(c) for c in ORDER])).alias("_first"))
     j = per.join(first, KEY)
