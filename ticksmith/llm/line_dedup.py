@@ -21,7 +21,7 @@ from ticksmith.session import new_run_dir
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: A key in very many documents is counted in so many parts.
+#: A key in very many documents is counted, and its lines are found again, in so many parts.
 SPLITS = 16
 NO_ID = -(1 << 63)
 
@@ -54,7 +54,8 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, min_chars: int = 40, mi
     firsts = ranged.withColumn("again", F.coalesce(F.lag(here).over(stream) == here, F.lit(False))).where("not again")
     counts = firsts.groupBy("hash", "part").agg(F.count(F.lit(1)).alias("docs"), F.max("at_id").alias("newest"))
     repeated = counts.groupBy("hash").agg(F.sum("docs").alias("docs"), F.max("newest").alias("newest")).where(F.col("docs") >= min_docs)
-    going = lines.join(repeated.select("hash", "newest"), "hash").where("at_id < newest")
+    in_parts = repeated.select("hash", "newest", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))).alias("part"))
+    going = lines.join(in_parts, ["hash", "part"]).where("at_id < newest")
     words = going.groupBy("at_id", "at_text", F.shiftright("line", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, line & 63)")).alias("bits")
     )
