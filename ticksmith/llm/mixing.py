@@ -12,6 +12,8 @@ and every block of every source finds its slot by a join.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,13 @@ def frame(weights: dict[str, int]) -> list[tuple[str, int, int, int, int]]:
     return plan
 
 
+def _frame_table(spark: SparkSession, weights: dict[str, int]) -> DataFrame:
+    names = ["lane", "turn", "frame_release", "frame_deadline", "frame_slot"]
+    rows = json.dumps([dict(zip(names, row, strict=True)) for row in frame(weights)])
+    kind = "array<struct<lane: string, turn: long, frame_release: long, frame_deadline: long, frame_slot: long>>"
+    return spark.range(1).select(F.inline(F.from_json(F.lit(rows), kind)))
+
+
 def mix(spark: SparkSession, rows: DataFrame, targets: dict[str, float], size: str, source: str = "source", key: str = "doc_id", block_bytes: int = BLOCK_BYTES, seed: int = 29) -> DataFrame:
     """Add ``block`` (of its source), ``release``, ``deadline``, ``slot`` and ``position``.
 
@@ -54,7 +63,7 @@ def mix(spark: SparkSession, rows: DataFrame, targets: dict[str, float], size: s
     """
     weights = whole_weights({"": min(targets.values()), **{f"={s}": w for s, w in targets.items() if s != ""}, **({"": targets[""]} if "" in targets else {})})
     slots = sum(weights.values())
-    plan = spark.createDataFrame(frame(weights), "lane string, turn long, frame_release long, frame_deadline long, frame_slot long")
+    plan = _frame_table(spark, weights)
     lanes = plan.groupBy("lane").agg(F.count(F.lit(1)).alias("turns")).withColumnRenamed("lane", "known")
     light = rows.select(
         F.struct(*[F.col(c) for c in rows.columns]).alias("row"),

@@ -174,8 +174,9 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, capacit
 
 def sequences(pieces: DataFrame, placed: DataFrame) -> DataFrame:
     """The sequences themselves: (sequence_id, ids), from ``tokenize``'s pieces and their places."""
-    ids = pieces.withColumn("ids_crc32", F.crc32("ids")).dropDuplicates(["doc_id", "piece", "ids_crc32"])
-    whole = placed.join(ids.select("doc_id", "piece", "ids_crc32", "ids"), ["doc_id", "piece", "ids_crc32"])
+    ids = pieces.select("doc_id", "piece", F.crc32("ids").alias("ids_crc32"), "ids").dropDuplicates(["doc_id", "piece", "ids_crc32"])
+    same = "p.doc_id <=> i.doc_id and p.piece = i.piece and p.ids_crc32 = i.ids_crc32"
+    whole = placed.alias("p").join(ids.alias("i"), F.expr(same)).select("sequence_id", "offset", "ids")
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate(parts, F.lit(b""), lambda all_, part: F.concat(all_, part["ids"]))
     return whole.groupBy("sequence_id").agg(joined.alias("ids"))

@@ -45,7 +45,7 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = secret_scan.addressed(read_table(spark, tables_dir, "documents"), "doc_id")
     secret_scan.update_ledger(spark, files, ledger)
     found = secret_scan.findings(spark, files, ledger)
-    of_kind = [F.size(F.filter("found", lambda s, k=r.kind: s["kind"] == k)).cast("long").alias(f"n_{r.kind}") for r in secret_scan.RULES]
+    of_kind = [F.expr(f"cast(size(filter(found, s -> s.kind = '{r.kind}')) as long)").alias(f"n_{r.kind}") for r in secret_scan.RULES]
     listed = F.array_join(F.transform("found", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(F.col("path").alias("doc_id"), *of_kind, F.sha2(listed, 256).alias("base_sha256"), listed.alias("spans"))
 

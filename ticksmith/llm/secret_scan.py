@@ -40,7 +40,7 @@ RULES = (
 
 def open_ledger(spark: SparkSession, path: str) -> str:
     """Create an empty ledger in a new folder."""
-    spark.createDataFrame([], LEDGER).write.parquet(path)
+    spark.range(0).select(F.from_json(F.lit("{}"), LEDGER).alias("row")).select("row.*").write.parquet(path)
     return path
 
 
