@@ -54,8 +54,8 @@ def fingerprint(shingles: np.ndarray) -> int:
 
 
 def bitmap_class(n: int) -> int:
-    """Bitmaps have 2 ** class bits, at least 4 for each shingle."""
-    return max(LEAST_BITS.bit_length() - 1, (4 * n - 1).bit_length())
+    """Bitmaps have 2 ** class bits, at least 2 for each shingle."""
+    return max(LEAST_BITS.bit_length() - 1, (2 * n - 1).bit_length())
 
 
 def parity_bitmap(shingles: np.ndarray) -> bytes:
