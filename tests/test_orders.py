@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from ticksmith.operators.ids import consecutive_index
@@ -120,3 +121,16 @@ def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
     df = spark.createDataFrame(rows, TRADES)
     back = orders.export_csv(df, str(tmp_path / "out"))
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_ids_are_complete_on_wide_rows(spark, adaptive):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        rows = spark.range(1_000_000).select(F.xxhash64("id").alias("k"), F.col("id").alias("a"), F.lit("text").alias("b"))
+        got = consecutive_index(rows, ["k"], "i", start=1)
+        assert got.agg(F.count("i"), F.countDistinct("i"), F.min("i"), F.max("i")).first() == (1_000_000, 1_000_000, 1, 1_000_000)
+        assert got.select("i", "b").distinct().count() == 1_000_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)

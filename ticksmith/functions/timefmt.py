@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted tick time text: 'yyyy-MM-dd HH:mm:ss', optionally '.' and 1 to 6 digits.
-TICK_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+TICK_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 # Regular trading session of the exchange, as time of day.
 SESSION_OPEN = "09:30:00"

@@ -47,6 +47,6 @@ def ohlc(snapshots: DataFrame, keys: list[str], width_seconds: int = 60) -> Data
     own = F.array(F.col("_bar"))
     copies = F.when(
         F.col("_next").isNotNull() & (gap_end > F.col("_bar")),
-        F.concat(own, F.slice(grid(F.col("_bar"), gap_end, width_seconds), 2, 1 << 30)),
+        F.concat(own, grid(F.timestamp_add("SECOND", F.lit(int(width_seconds)), F.col("_bar")), gap_end, width_seconds)),
     ).otherwise(own)
     return bars.select(*keys, F.explode(copies).alias("label"), *BAR_COLUMNS)

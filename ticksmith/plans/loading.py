@@ -78,7 +78,9 @@ def append_batches(
     searched for."""
     if not staged:
         rows = _stage(rows, store, table)
-    existing = store.read(table).select(*KEY)
+    # Only the stored dates that the batch touches: a partition filter on the table.
+    first, last = rows.agg(F.min("date"), F.max("date")).first()
+    existing = store.read(table).where(F.col("date").between(first, last)).select(*KEY)
     stored_at = F.concat_ws(" ", F.col("date"), F.col("time")).try_cast("timestamp_ntz")
     decisions = batches.resolve(
         rows,

@@ -8,6 +8,8 @@ after the largest stored id, numbered in parallel (``consecutive_index``).
 
 from __future__ import annotations
 
+import uuid
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -188,17 +190,16 @@ def write_csv(df: DataFrame, folder: str) -> None:
     df.write.options(**CSV_OPTIONS).mode("errorifexists").csv(folder)
 
 
-# Read-side stand-in for a quoted empty field, so that it stays an empty string
-# while an unquoted empty field reads as null.
-_EMPTY_MARK = "\u0001"
-
-
 def read_csv_as(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read CSV files with a header and cast each column by name to ``table``'s types."""
-    raw = spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).csv(folder)
+    """Read CSV files with a header and cast each column by name to ``table``'s types.
+
+    Quoted empty fields are read as a mark that is new for each read, so that no stored
+    text can equal it; they stay empty strings, while unquoted ones are null."""
+    mark = f"empty-{uuid.uuid4().hex}"
+    raw = spark.read.options(**CSV_OPTIONS).option("emptyValue", mark).csv(folder)
     cols = []
     for f in TABLES[table].fields:
-        c = F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name))
+        c = F.when(F.col(f.name) == F.lit(mark), F.lit("")).otherwise(F.col(f.name))
         cols.append(c.cast(f.dataType).alias(f.name))
     return raw.select(*cols)
 
