@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from ticksmith.jobs import cleaning, integrity, integrity_sql, orders
-from ticksmith.plans import orders_sql, tick_steps_sql
+from ticksmith.plans import market_sql, orders_sql, tick_steps_sql
 from tests.conftest import data_dir
 
 TABLES = ["raw_ticks", "tickers", "traders", "portfolios", "algorithms", "trades", "order_requests"]
@@ -25,6 +25,9 @@ CASES = [
     ("quote_only_files", cleaning.quote_only_files, tick_steps_sql.QUOTE_ONLY_FILES_SQL),
     ("file_profile", cleaning.file_profile, tick_steps_sql.FILE_PROFILE_SQL),
     ("redelivered_files", cleaning.redelivered_files, tick_steps_sql.REDELIVERED_FILES_SQL),
+    ("vwap_bars", cleaning.vwap_bars, market_sql.VWAP_BARS_SQL),
+    ("trade_quotes", cleaning.trade_quotes, market_sql.TRADE_QUOTES_SQL),
+    ("bar_gaps", cleaning.bar_gaps, market_sql.BAR_GAPS_SQL),
     ("check_primary_keys", integrity.check_primary_keys, integrity_sql.CHECK_PRIMARY_KEYS_SQL),
     ("check_foreign_keys", integrity.check_foreign_keys, integrity_sql.CHECK_FOREIGN_KEYS_SQL),
     ("conform_types", integrity.conform_types, integrity_sql.CONFORM_TYPES_SQL),

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticksmith.plans import market
 from ticksmith.plans import tick_steps as steps
 from ticksmith.sources.tables import read_table
 
@@ -142,3 +143,15 @@ def snapshots_with_spike_filter(spark: SparkSession, tables_dir: str) -> DataFra
 
 def bars_with_spike_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return steps.bars_with_spike_filter(_raw(spark, tables_dir))
+
+
+def vwap_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.vwap_bars(_raw(spark, tables_dir))
+
+
+def trade_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.trade_quotes(_raw(spark, tables_dir))
+
+
+def bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.bar_gaps(_raw(spark, tables_dir))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticksmith.plans import loading, lookups
+from ticksmith.plans import loading, lookups, market
 from ticksmith.plans import store as store_mod
 from ticksmith.plans import tick_steps as steps
 from ticksmith.plans.orders import export_csv
@@ -19,6 +19,7 @@ from ticksmith.plans.snapshots import SNAPSHOT_COLUMNS
 from ticksmith.plans.store import TickStore
 from ticksmith.session import new_run_dir
 from ticksmith.sources.tables import read_table
+from ticksmith.sources.tick_csv import read_tick_csv
 
 
 def _store(spark: SparkSession, name: str, *tables: str) -> TickStore:
@@ -69,8 +70,19 @@ def append_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read("ohlc")
 
 
-def clean_ticks(spark: SparkSession, tables_dir: str, tickers: list[str] | None = None) -> DataFrame:
-    store = _store(spark, "clean-ticks", "market_tick", "ohlc")
+def _opened(spark: SparkSession, root: str | None, name: str, *tables: str) -> TickStore:
+    """The store at ``root``, made if need be; a new one when None."""
+    store = TickStore(spark, root or new_run_dir(spark, name))
+    for t in tables:
+        store.open(t)
+    return store
+
+
+def clean_ticks(
+    spark: SparkSession, tables_dir: str, tickers: list[str] | None = None, store_root: str | None = None
+) -> DataFrame:
+    """Load every landed delivery; on an existing store, only what it lacks is added."""
+    store = _opened(spark, store_root, "clean-ticks", "market_tick", "ohlc")
     outcomes = loading.clean_ticks(
         read_table(spark, tables_dir, "raw_ticks"),
         read_table(spark, tables_dir, "tickers"),
@@ -78,8 +90,71 @@ def clean_ticks(spark: SparkSession, tables_dir: str, tickers: list[str] | None
         tickers,
         quarantine_path=f"{store.root}/quarantine",
     )
-    outcomes.write.parquet(f"{store.root}/outcomes")
-    return spark.read.parquet(f"{store.root}/outcomes")
+    path = new_run_dir(spark, "outcomes")
+    outcomes.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def clean_tick_folder(
+    spark: SparkSession, folder: str, tickers: list[str] | None = None, store_root: str | None = None
+) -> DataFrame:
+    """Clean the CSV files ``<folder>/<ticker>/<date>.csv`` into market_tick and ohlc; returns ohlc."""
+    store = _opened(spark, store_root, "tick-folder", "market_tick", "ohlc")
+    out = loading.delivery_outputs(read_tick_csv(spark, folder, tickers), store)
+    loading.append_batches(store, "market_tick", out.snapshots, staged=True)
+    loading.append_batches(store, "ohlc", out.bars)
+    return store.read("ohlc")
+
+
+def delivery_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of each delivery's snapshots and bars when loaded into an empty store."""
+    store = _store(spark, "delivery-outcomes", "market_tick", "ohlc")
+    return loading.delivery_outcomes(read_table(spark, tables_dir, "raw_ticks"), read_table(spark, tables_dir, "tickers"), store)
+
+
+def extend_store(spark: SparkSession, tables_dir: str, since: str = "2023-12-01 00:00:00") -> DataFrame:
+    """Load what landed before ``since``, then extend that store by the rest; returns the snapshots added."""
+    raw, tickers = read_table(spark, tables_dir, "raw_ticks"), read_table(spark, tables_dir, "tickers")
+    landed_later = F.col("arrived_at") >= F.lit(since).cast("timestamp_ntz")
+    root = _store(spark, "extended", "market_tick", "ohlc").root
+    loading.load_deliveries(raw.where(~landed_later), tickers, TickStore(spark, root))
+    return loading.extend_store(raw.where(landed_later), tickers, _opened(spark, root, "extended", "market_tick", "ohlc"))
+
+
+def _loaded_snapshots(spark: SparkSession, tables_dir: str) -> TickStore:
+    store = _store(spark, "market-tick", "market_tick")
+    loading.append_snapshots(read_table(spark, tables_dir, "raw_ticks"), read_table(spark, tables_dir, "tickers"), store)
+    return store
+
+
+def orders_at_market(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Every stored order with the market snapshot in force when it was placed.
+
+    ``store_root`` names a store that holds market_tick; without it, one is loaded first."""
+    store = TickStore(spark, store_root) if store_root else _loaded_snapshots(spark, tables_dir)
+    found = market.with_market(read_table(spark, tables_dir, "trades"), store.read("market_tick"))
+    return found.select("trade_id", *market.MARKET_COLUMNS)
+
+
+def revalue_portfolios(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Write every strategy's profit and every portfolio's value from orders and market prices."""
+    store = TickStore(spark, store_root) if store_root else _loaded_snapshots(spark, tables_dir)
+    algorithms, portfolios = (read_table(spark, tables_dir, t) for t in ("algorithms", "portfolios"))
+    profits, values = market.revalued(
+        read_table(spark, tables_dir, "trades"), algorithms, portfolios, store.read("market_tick")
+    )
+    folder = new_run_dir(spark, "revalued")
+    values.write.parquet(f"{folder}/values")
+    values = spark.read.parquet(f"{folder}/values")
+    updated = TickStore(spark, folder)
+    updated.write(algorithms.drop("total_profit").join(profits, "algorithm_id"), "algorithm")
+    updated.write(portfolios.drop("current_value").join(values.select("portfolio_id", "current_value"), "portfolio_id"), "portfolio")
+    return values.select("portfolio_id", "filled_orders", "unfilled_orders", "total_profit", "current_value")
+
+
+def sector_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean return of each sector between open and close on every date."""
+    return market.sector_returns(append_bars(spark, tables_dir), read_table(spark, tables_dir, "tickers"))
 
 
 def check_snapshot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,13 +21,8 @@ from ticksmith.functions.timefmt import ceil_label, grid
 BAR_COLUMNS = ["open", "high", "low", "close", "volume"]
 
 
-def ohlc(snapshots: DataFrame, keys: list[str], width_seconds: int = 60) -> DataFrame:
-    """``snapshots`` has ``keys``, ``label``, ``price``, ``volume``; returns ``keys``,
-    ``label`` (the bar label) and the five bar columns, holes filled forward.
-
-    The aggregation keeps the snapshots' partitioning by file, so neither it nor
-    the hole-filling window shuffles the snapshot rows.
-    """
+def _own_bars(snapshots: DataFrame, keys: list[str], width_seconds: int) -> DataFrame:
+    """Bars that hold a snapshot, with ``_next``, the label of the next such bar."""
     price = F.col("price")
     priced_at = F.when(price.isNotNull(), F.col("label"))
     bars = (
@@ -41,12 +36,37 @@ def ohlc(snapshots: DataFrame, keys: list[str], width_seconds: int = 60) -> Data
             F.max_by("volume", F.when(F.col("volume").isNotNull(), F.col("label"))).alias("volume"),
         )
     )
-    nxt = F.lead("_bar").over(Window.partitionBy(*keys).orderBy("_bar"))
-    bars = bars.withColumn("_next", nxt)
-    gap_end = F.timestamp_add("SECOND", F.lit(-int(width_seconds)), F.col("_next"))
+    return bars.withColumn("_next", F.lead("_bar").over(Window.partitionBy(*keys).orderBy("_bar")))
+
+
+def _copied_labels(width_seconds: int) -> F.Column:
+    """Labels between a bar and the next one that holds a snapshot; null if there are none."""
+    first = F.timestamp_add("SECOND", F.lit(int(width_seconds)), F.col("_bar"))
+    last = F.timestamp_add("SECOND", F.lit(-int(width_seconds)), F.col("_next"))
+    return F.when(last >= first, grid(first, last, width_seconds))
+
+
+def ohlc(snapshots: DataFrame, keys: list[str], width_seconds: int = 60) -> DataFrame:
+    """``snapshots`` has ``keys``, ``label``, ``price``, ``volume``; returns ``keys``,
+    ``label`` (the bar label) and the five bar columns, holes filled forward.
+
+    The aggregation keeps the snapshots' partitioning by file, so neither it nor
+    the hole-filling window shuffles the snapshot rows.
+    """
+    bars = _own_bars(snapshots, keys, width_seconds)
     own = F.array(F.col("_bar"))
-    copies = F.when(
-        F.col("_next").isNotNull() & (gap_end > F.col("_bar")),
-        F.concat(own, grid(F.timestamp_add("SECOND", F.lit(int(width_seconds)), F.col("_bar")), gap_end, width_seconds)),
-    ).otherwise(own)
-    return bars.select(*keys, F.explode(copies).alias("label"), *BAR_COLUMNS)
+    labels = F.coalesce(F.concat(own, _copied_labels(width_seconds)), own)
+    return bars.select(*keys, F.explode(labels).alias("label"), *BAR_COLUMNS)
+
+
+def gaps(snapshots: DataFrame, keys: list[str], width_seconds: int = 60) -> DataFrame:
+    """The bars of ``ohlc`` that only copy an earlier one, with the labels of the nearest
+    bars that hold a snapshot: ``gap_after`` before them and ``gap_before`` after them."""
+    bars = _own_bars(snapshots, keys, width_seconds)
+    return bars.select(
+        *keys,
+        F.explode(_copied_labels(width_seconds)).alias("label"),
+        *BAR_COLUMNS,
+        F.col("_bar").alias("gap_after"),
+        F.col("_next").alias("gap_before"),
+    )

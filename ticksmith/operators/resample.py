@@ -33,11 +33,23 @@ def _last_non_null(col: str, side: str | None = None) -> F.Column:
     cond = F.col(col).isNotNull()
     if side is not None:
         cond = cond & (F.col("side") == side)
-    return F.max_by(F.col(col), F.when(cond, F.struct("ts", "line_no")))
+    return F.max_by(F.col(col), F.when(cond, F.col("_order")))
 
 
 def label_lines(lines: DataFrame, step_seconds: int = SNAPSHOT_STEP_SECONDS) -> DataFrame:
-    return lines.withColumn("label", ceil_label(F.col("ts"), step_seconds))
+    """Add ``label`` and ``_order``, a line's place by (ts, line_no) among those of its label.
+
+    The place is one long, time within the bucket above and line number below, which
+    lets the buckets be formed by hash; ordering by a struct would sort all lines.
+    """
+    step = int(step_seconds) * 1_000_000
+    line_bits = 62 - step.bit_length()
+    label = ceil_label(F.col("ts"), step_seconds)
+    since_start = F.lit(step) - F.timestamp_diff("MICROSECOND", F.col("ts"), label)
+    line_no = F.when(F.col("line_no").between(0, (1 << line_bits) - 1), F.col("line_no")).otherwise(
+        F.raise_error(F.lit("line_no is too large to order lines by")).cast("long")
+    )
+    return lines.withColumn("label", label).withColumn("_order", F.shiftleft(since_start, line_bits) + line_no)
 
 
 def resample_last(lines: DataFrame, step_seconds: int = SNAPSHOT_STEP_SECONDS) -> DataFrame:

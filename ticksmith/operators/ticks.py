@@ -92,7 +92,7 @@ def deliveries(lines: DataFrame, which: str = "earliest", open_time: str = SESSI
 
 
 def _choose(per: DataFrame, which: str, open_time: str) -> DataFrame:
-    """Keep the chosen deliveries of a one-row-per-delivery table and add ``shifted``."""
+    """Keep the rows of the chosen deliveries and add ``shifted``."""
     if which == "earliest":
         first_arrival = F.min("arrived_at").over(Window.partitionBy("src_path"))
         per = per.withColumn("_first", first_arrival).where(F.col("arrived_at") == F.col("_first")).drop("_first")
@@ -106,6 +106,10 @@ SIDE_SUMS = {s: f"_sum_{s}" for s in SIDE_OF_TYPE.values()}
 SIDE_OFFSETS = {s: f"_off_{s}" for s in SIDE_OF_TYPE.values()}
 
 
+def _block(block_rows: int) -> F.Column:
+    return F.expr(f"line_no div {int(block_rows)}")
+
+
 def staged_lines(raw: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Landed lines clustered by (delivery, block of ``block_rows`` line numbers).
 
@@ -113,42 +117,38 @@ def staged_lines(raw: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFr
     blocks, so no task holds more than one block of one delivery. Times are
     parsed after the shuffle, where the work is spread over all partitions.
     """
-    lines = raw.select(*DELIVERY, "line_no", "times", "type", "value", "size").withColumn(
-        "_blk", F.expr(f"line_no div {int(block_rows)}")
-    )
+    lines = raw.select(*DELIVERY, "line_no", "times", "type", "value", "size").withColumn("_blk", _block(block_rows))
     return lines.repartition(*DELIVERY, "_blk").withColumn("ts_raw", parse_tick_time(F.col("times")))
 
 
-def block_facts(staged: DataFrame, which: str = "earliest", open_time: str = SESSION_OPEN,
-                clock_rule: bool = True) -> DataFrame:
+def block_facts(raw: DataFrame, which: str = "earliest", open_time: str = SESSION_OPEN,
+                clock_rule: bool = True, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """One row per block of a chosen delivery: the delivery's first stamped time,
     clock flag and ticker, and per side the sizes of all earlier blocks.
 
-    Built from per-block aggregates (no shuffle of lines: the staged lines are
-    already clustered by block), so it holds one row per block.
+    Aggregated straight from the scan, so one row per block is shuffled, not the lines.
     """
+    lines = raw.select(*DELIVERY, "line_no", "type", "size", _block(block_rows).alias("_blk"),
+                       parse_tick_time(F.col("times")).alias("ts_raw"))
     valid = F.col("ts_raw").isNotNull()
     side = side_of(F.col("type"))
-    aggs = [
-        F.min_by("ts_raw", F.when(valid, F.col("line_no"))).alias("_first_ts"),
-        F.min(F.when(valid, F.col("line_no"))).alias("_first_line"),
-    ]
+    aggs = [F.min_by("ts_raw", F.when(valid, F.col("line_no"))).alias("_first_ts")]
     aggs += [F.sum(F.when(valid & (side == s), F.col("size"))).alias(c) for s, c in SIDE_SUMS.items()]
-    blocks = staged.groupBy(*DELIVERY, "_blk").agg(*aggs)
-
-    per = blocks.groupBy(*DELIVERY).agg(F.min_by("_first_ts", F.col("_first_line")).alias("first_time"))
-    chosen = _choose(per, which, open_time)
-    if not clock_rule:
-        chosen = chosen.withColumn("shifted", F.lit(False))
-    chosen = chosen.withColumn("ticker", ticker_from_path(F.col("src_path")))
+    blocks = lines.groupBy(*DELIVERY, "_blk").agg(*aggs).repartition("src_path")
 
-    earlier = Window.partitionBy(*DELIVERY).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
+    in_order = Window.partitionBy(*DELIVERY).orderBy("_blk")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    facts = blocks.select(
         *DELIVERY,
         "_blk",
+        F.first("_first_ts", ignorenulls=True).over(whole).alias("first_time"),
         *[F.coalesce(F.sum(SIDE_SUMS[s]).over(earlier), F.lit(0)).cast("long").alias(c) for s, c in SIDE_OFFSETS.items()],
     )
-    return offsets.join(chosen, DELIVERY)
+    chosen = _choose(facts, which, open_time)
+    if not clock_rule:
+        chosen = chosen.withColumn("shifted", F.lit(False))
+    return chosen.withColumn("ticker", ticker_from_path(F.col("src_path")))
 
 
 def corrected_lines(
@@ -162,7 +162,7 @@ def corrected_lines(
     and ``ticker``. Lines whose time text is invalid keep ``ts`` null; nothing is
     dropped here. The block columns are kept for the running sizes."""
     staged = staged_lines(raw, block_rows)
-    facts = block_facts(staged, which, open_time, clock_rule)
+    facts = block_facts(raw, which, open_time, clock_rule, block_rows)
     ts = F.when(
         F.col("shifted"), F.timestamp_add("HOUR", F.lit(CLOCK_SHIFT_HOURS), F.col("ts_raw"))
     ).otherwise(F.col("ts_raw"))

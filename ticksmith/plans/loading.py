@@ -8,8 +8,8 @@ rejected batches with their reasons.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -132,6 +132,81 @@ def dropped_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
+class Load:
+    """One run over a store: every delivery's rows and what became of them."""
+
+    snapshots: DataFrame
+    bars: DataFrame
+    snapshot_decisions: DataFrame
+    bar_decisions: DataFrame
+
+    def per_delivery(self, raw: DataFrame) -> DataFrame:
+        """One row per delivery in ``raw``: row counts, acceptance and reasons of both batches,
+        null where a delivery has no rows, and its dropped lines."""
+        out = dropped_lines(raw)
+        for name, rows, decisions in (
+            ("snapshot", self.snapshots, self.snapshot_decisions),
+            ("bar", self.bars, self.bar_decisions),
+        ):
+            counts = rows.groupBy(*tk.DELIVERY).agg(F.count(F.lit(1)).alias(f"{name}_rows"))
+            verdicts = decisions.select(
+                *tk.DELIVERY, F.col("accepted").alias(f"{name}_stored"), F.col("reason").alias(f"{name}_reason")
+            )
+            out = out.join(counts, tk.DELIVERY, "left").join(verdicts, tk.DELIVERY, "left")
+        return out.withColumn("ticker", ticker_from_path(F.col("src_path")))
+
+
+def load_deliveries(raw: DataFrame, tickers_table: DataFrame, store: TickStore) -> Load:
+    """Append every delivery's snapshots to market_tick and its bars to ohlc.
+
+    The two tables are judged apart, so a run that stopped between the writes is completed
+    when it is repeated, and a repeated run adds nothing."""
+    out = delivery_outputs(raw, store)
+    bars = _stage(out.bars, store, "bars")
+    snapshot_decisions = append_batches(store, "market_tick", out.snapshots, tickers_table, staged=True)
+    return Load(out.snapshots, bars, snapshot_decisions, append_batches(store, "ohlc", bars, staged=True))
+
+
+def extend_store(raw: DataFrame, tickers_table: DataFrame, store: TickStore) -> DataFrame:
+    """Add newly landed deliveries to a store; returns the snapshots that this added."""
+    load = load_deliveries(raw, tickers_table, store)
+    accepted = load.snapshot_decisions.where("accepted").select(*tk.DELIVERY)
+    return load.snapshots.join(accepted, tk.DELIVERY, "left_semi").select(*SNAPSHOT_COLUMNS)
+
+
+def delivery_outcomes(raw: DataFrame, tickers_table: DataFrame, store: TickStore) -> DataFrame:
+    """Load ``raw`` and tell for each delivery what became of its snapshots and of its bars."""
+
+    def outcome(name: str) -> F.Column:
+        unlisted = F.col(f"{name}_reason") == batches.UNLISTED
+        return (
+            F.when(F.col(f"{name}_rows").isNull(), F.lit("no_trades"))
+            .when(F.col(f"{name}_stored"), F.lit("stored"))
+            .when(unlisted, F.lit("unlisted"))
+            .otherwise(F.col(f"{name}_reason"))
+        )
+
+    per = load_deliveries(raw, tickers_table, store).per_delivery(raw)
+    return per.select(
+        *tk.DELIVERY,
+        "ticker",
+        outcome("snapshot").alias("snapshots"),
+        F.coalesce("snapshot_rows", F.lit(0)).alias("snapshot_rows"),
+        outcome("bar").alias("bars"),
+        F.coalesce("bar_rows", F.lit(0)).alias("bar_rows"),
+    )
+
+
+def quarantine_lines(raw: DataFrame, path: str) -> None:
+    """Write the lines that cleaning drops, with the reason; deliveries already there are left alone."""
+    columns = ["src_path", "arrived_at", "line_no", "times", "type", "value", "size", "reason"]
+    lines = tk.quarantine(tk.typed_lines(raw)).select(*columns)
+    lines.limit(0).write.mode("ignore").parquet(path)
+    known = raw.sparkSession.read.schema(lines.schema).parquet(path).select(*tk.DELIVERY).distinct()
+    lines.join(known, tk.DELIVERY, "left_anti").write.mode("append").parquet(path)
+
+
 def clean_ticks(
     raw: DataFrame,
     tickers_table: DataFrame,
@@ -143,37 +218,21 @@ def clean_ticks(
     into ohlc, whole batches in arrival order; one outcome row per delivery."""
     raw = only_tickers(raw, tickers)
     if quarantine_path is not None:
-        q = tk.quarantine(tk.corrected_lines(raw, "all"))
-        q.select("src_path", "arrived_at", "line_no", "times", "type", "value", "size", "reason").write.mode(
-            "append"
-        ).parquet(quarantine_path)
-    out = delivery_outputs(raw, store)
-    bars = _stage(out.bars, store, "bars")
-    snap_dec = append_batches(store, "market_tick", out.snapshots, tickers_table, staged=True)
-    bar_dec = append_batches(store, "ohlc", bars, staged=True)
-    snap_n = out.snapshots.groupBy(*tk.DELIVERY).agg(F.count(F.lit(1)).alias("_sn"))
-    bar_n = bars.groupBy(*tk.DELIVERY).agg(F.count(F.lit(1)).alias("_bn"))
-    per = dropped_lines(raw)
-    s = snap_dec.select(*tk.DELIVERY, F.col("accepted").alias("_s_ok"))
-    b = bar_dec.select(*tk.DELIVERY, F.col("accepted").alias("_b_ok"))
-    joined = per.join(s, tk.DELIVERY, "left").join(b, tk.DELIVERY, "left").join(snap_n, tk.DELIVERY, "left").join(
-        bar_n, tk.DELIVERY, "left"
-    )
-    s_ok = F.coalesce(F.col("_s_ok"), F.lit(False))
-    b_ok = F.coalesce(F.col("_b_ok"), F.lit(False))
+        quarantine_lines(raw, quarantine_path)
+    per = load_deliveries(raw, tickers_table, store).per_delivery(raw)
+    s_ok, b_ok = (F.coalesce(F.col(f"{name}_stored"), F.lit(False)) for name in ("snapshot", "bar"))
     outcome = (
         F.when(~F.col("_has_trade"), F.lit("no_trades"))
         .when(~b_ok, F.lit("duplicate"))
         .when(~s_ok, F.lit("unlisted"))
         .otherwise(F.lit("stored"))
     )
-    return joined.select(
-        "src_path",
-        "arrived_at",
-        ticker_from_path(F.col("src_path")).alias("ticker"),
+    return per.select(
+        *tk.DELIVERY,
+        "ticker",
         outcome.alias("outcome"),
-        F.when(s_ok, F.coalesce(F.col("_sn"), F.lit(0))).otherwise(0).cast("long").alias("snapshot_rows"),
-        F.when(b_ok, F.coalesce(F.col("_bn"), F.lit(0))).otherwise(0).cast("long").alias("bar_rows"),
+        F.when(s_ok, F.col("snapshot_rows")).otherwise(0).cast("long").alias("snapshot_rows"),
+        F.when(b_ok, F.col("bar_rows")).otherwise(0).cast("long").alias("bar_rows"),
         F.col("dropped_lines").cast("long"),
     )
 

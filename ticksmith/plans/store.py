@@ -42,6 +42,10 @@ class TickStore:
         empty = self.spark.createDataFrame([], TABLES[table])
         self.write(empty, table, mode="overwrite")
 
+    def open(self, table: str) -> None:
+        """Create ``table`` empty unless it is there already."""
+        self.write(self.spark.createDataFrame([], TABLES[table]), table, mode="ignore")
+
     def read(self, table: str) -> DataFrame:
         schema = TABLES[table]
         if table in PARTITIONED_BY_DATE:
