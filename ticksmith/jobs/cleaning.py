@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticksmith.plans import market
 from ticksmith.plans import tick_steps as steps
-from ticksmith.sources.tables import read_table
+from ticksmith.sources.tables import read_ticks
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_ticks")
+    return read_ticks(spark, tables_dir)
 
 
 def market_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticksmith.functions.paths import ticker_from_path
 from ticksmith.operators.integrity import _union, key_violations, missing_references, overlong_values
 from ticksmith.schemas import TEXT_LIMITS, TICKER_LIMIT
-from ticksmith.sources.tables import read_table
+from ticksmith.sources.tables import read_table, read_ticks
 
 # Keyed tables and their key column.
 PRIMARY_KEY_COLUMNS = [
@@ -30,7 +30,7 @@ FOREIGN_KEYS = [
 
 
 def _raw_with_ticker(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = read_table(spark, tables_dir, "raw_ticks")
+    raw = read_ticks(spark, tables_dir)
     return raw.select("src_path", ticker_from_path(F.col("src_path")).alias("ticker"))
 
 

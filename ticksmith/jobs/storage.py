@@ -18,7 +18,7 @@ from ticksmith.plans.orders import export_csv
 from ticksmith.plans.snapshots import SNAPSHOT_COLUMNS
 from ticksmith.plans.store import TickStore
 from ticksmith.session import new_run_dir
-from ticksmith.sources.tables import read_table
+from ticksmith.sources.tables import read_table, read_ticks
 from ticksmith.sources.tick_csv import read_tick_csv
 
 
@@ -35,7 +35,7 @@ def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_tick_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "tick-data", "tick_data")
-    loading.store_tick_data(read_table(spark, tables_dir, "raw_ticks"), store)
+    loading.store_tick_data(read_ticks(spark, tables_dir), store)
     return store.read("tick_data")
 
 
@@ -45,19 +45,19 @@ def _stored_tick_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _stored_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "market-tick")
-    store.write(steps.market_snapshots(read_table(spark, tables_dir, "raw_ticks")), "market_tick", mode="overwrite")
+    store.write(steps.market_snapshots(read_ticks(spark, tables_dir)), "market_tick", mode="overwrite")
     return store.read("market_tick")
 
 
 def _stored_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "ohlc")
-    store.write(steps.ohlc_bars(read_table(spark, tables_dir, "raw_ticks")), "ohlc", mode="overwrite")
+    store.write(steps.ohlc_bars(read_ticks(spark, tables_dir)), "ohlc", mode="overwrite")
     return store.read("ohlc")
 
 
 def append_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "append-snapshots", "market_tick")
-    raw = read_table(spark, tables_dir, "raw_ticks")
+    raw = read_ticks(spark, tables_dir)
     decisions = loading.append_snapshots(raw, read_table(spark, tables_dir, "tickers"), store)
     decisions.where(~F.col("accepted")).write.parquet(f"{store.root}/rejected_batches")
     return store.read("market_tick").select(*SNAPSHOT_COLUMNS)
@@ -65,7 +65,7 @@ def append_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "append-bars", "ohlc")
-    decisions = loading.append_bars(read_table(spark, tables_dir, "raw_ticks"), store)
+    decisions = loading.append_bars(read_ticks(spark, tables_dir), store)
     decisions.where(~F.col("accepted")).write.parquet(f"{store.root}/rejected_batches")
     return store.read("ohlc")
 
@@ -84,7 +84,7 @@ def clean_ticks(
     """Load every landed delivery; on an existing store, only what it lacks is added."""
     store = _opened(spark, store_root, "clean-ticks", "market_tick", "ohlc")
     outcomes = loading.clean_ticks(
-        read_table(spark, tables_dir, "raw_ticks"),
+        read_ticks(spark, tables_dir),
         read_table(spark, tables_dir, "tickers"),
         store,
         tickers,
@@ -109,12 +109,12 @@ def clean_tick_folder(
 def delivery_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What became of each delivery's snapshots and bars when loaded into an empty store."""
     store = _store(spark, "delivery-outcomes", "market_tick", "ohlc")
-    return loading.delivery_outcomes(read_table(spark, tables_dir, "raw_ticks"), read_table(spark, tables_dir, "tickers"), store)
+    return loading.delivery_outcomes(read_ticks(spark, tables_dir), read_table(spark, tables_dir, "tickers"), store)
 
 
 def extend_store(spark: SparkSession, tables_dir: str, since: str = "2023-12-01 00:00:00") -> DataFrame:
     """Load what landed before ``since``, then extend that store by the rest; returns the snapshots added."""
-    raw, tickers = read_table(spark, tables_dir, "raw_ticks"), read_table(spark, tables_dir, "tickers")
+    raw, tickers = read_ticks(spark, tables_dir), read_table(spark, tables_dir, "tickers")
     landed_later = F.col("arrived_at") >= F.lit(since).cast("timestamp_ntz")
     root = _store(spark, "extended", "market_tick", "ohlc").root
     loading.load_deliveries(raw.where(~landed_later), tickers, TickStore(spark, root))
@@ -123,7 +123,7 @@ def extend_store(spark: SparkSession, tables_dir: str, since: str = "2023-12-01
 
 def _loaded_snapshots(spark: SparkSession, tables_dir: str) -> TickStore:
     store = _store(spark, "market-tick", "market_tick")
-    loading.append_snapshots(read_table(spark, tables_dir, "raw_ticks"), read_table(spark, tables_dir, "tickers"), store)
+    loading.append_snapshots(read_ticks(spark, tables_dir), read_table(spark, tables_dir, "tickers"), store)
     return store
 
 
@@ -158,7 +158,7 @@ def sector_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_snapshot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loading.check_snapshot_keys(read_table(spark, tables_dir, "raw_ticks"))
+    return loading.check_snapshot_keys(read_ticks(spark, tables_dir))
 
 
 def session_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticksmith.functions.paths import ticker_from_path
+from ticksmith.functions.timefmt import date_text, parse_tick_time
 from ticksmith.operators import batches
 from ticksmith.operators import ticks as tk
 from ticksmith.plans.snapshots import (
@@ -116,7 +117,11 @@ def store_tick_data(raw: DataFrame, store: TickStore) -> DataFrame:
     skipping any (ticker, date) already stored so that a replay adds nothing.
     Returns the rows appended by this call."""
     rows = tk.tick_rows(TickCleaning(raw, CleaningOptions(which="earliest")).corrected())
-    present = store.read("tick_data").select("ticker", "date").distinct()
+    # Only the stored dates that the lines can fall on; the clock rule moves some an hour on.
+    stamped = parse_tick_time(F.col("times"))
+    latest = F.timestamp_add("HOUR", F.lit(tk.CLOCK_SHIFT_HOURS), F.max(stamped))
+    dates = raw.agg(date_text(F.min(stamped)), date_text(latest)).first()
+    present = store.read("tick_data").where(F.col("date").between(*dates)).select("ticker", "date").distinct()
     new = rows.join(present, ["ticker", "date"], "left_anti")
     store.write(new, "tick_data")
     return new
