@@ -188,6 +188,13 @@ def test_word_hashes_tell_words_apart():
     assert list(firsts) == [0, 3, 5, 5, 6] and h[0] == h[2] == h[5] and len(set(h.tolist())) == 4
 
 
+def test_a_text_hashes_alike_beside_a_very_long_word():
+    text = "some short words " + "y" * 4096
+    alone, = ngram_join.shingle_sets([text], 3)
+    beside, _ = ngram_join.shingle_sets([text, "x" * 5000], 3)
+    assert list(alone) == list(beside)
+
+
 @needs_tokenizer
 def test_the_pipeline_keeps_clean_documents_and_copes_with_odd_ones(spark, tmp_path):
     import corpus_pipeline

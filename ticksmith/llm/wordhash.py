@@ -54,7 +54,10 @@ def words(data: list[bytes], is_blank: np.ndarray = _IS_BLANK) -> tuple[np.ndarr
 
 
 def hash_words(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of the bytes of each word; places repeat after 4096, with the round mixed in."""
+    """A hash of the bytes of each word, whatever words stand beside it.
+
+    Places repeat after 4096; from there on the round is mixed in.
+    """
     if not len(starts):
         return np.zeros(0, np.uint64)
     lengths = ends - starts
@@ -62,7 +65,8 @@ def hash_words(flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     place = np.arange(lengths.sum()) - np.repeat(first, lengths)
     value = _BYTE[flat[place + np.repeat(starts, lengths)]] * _PLACE[place & 4095]
     if lengths.max() > 4096:
-        value = mixed(value + (place >> 12).astype(np.uint64))
+        late = np.flatnonzero(place >= 4096)
+        value[late] = mixed(value[late] + (place[late] >> 12).astype(np.uint64))
     return mixed(np.add.reduceat(value, first) + lengths.astype(np.uint64))
 
 
