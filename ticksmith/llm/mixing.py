@@ -5,52 +5,70 @@ of a source is released at slot floor(k / w) and due by slot ceil((k + 1) / w).
 one slot after another with the released block that is due earliest meets every window,
 so at any time each source is less than one block away from its exact share.
 
-The schedule repeats after as many slots as the integer weights sum to. That one frame
-depends on the weights alone, never on the data, so it is laid out once as a small table
-and every block of every source finds its slot by a join.
+The schedule is laid out block by block from the exact weights, never from the rows: it needs
+only each source's number of blocks. It is stored as a table of the run, and every row
+finds the slot of its block by a join.
 """
 
 from __future__ import annotations
 
 import json
+import math
+from collections.abc import Iterator
+from fractions import Fraction
+from heapq import heappop, heappush
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksmith.llm.ranks import BUCKETS, hash_bucket, number_rows
 from ticksmith.llm.sharding import stratum_key
+from ticksmith.session import new_run_dir
 
 BLOCK_BYTES = 1 << 16
-#: Slots in a frame: target shares are rounded to this fineness.
-FRAME_SLOTS = 1000
+#: Blocks of the schedule that are held and written at once.
+PLAN_ROWS = 1 << 19
+PLAN = pa.schema([("lane", pa.string()), *((name, pa.int64()) for name in ("block", "release", "deadline", "slot", "turn"))])
 
 
-def whole_weights(targets: dict[str, float], slots: int = FRAME_SLOTS) -> dict[str, int]:
-    """Integer weights, at least 1 each, in proportion to ``targets``."""
-    if not targets or min(targets.values()) <= 0:
-        raise ValueError("every source needs a target weight above 0")
-    total = sum(targets.values())
-    return {source: max(1, round(slots * weight / total)) for source, weight in sorted(targets.items())}
+def schedule(weights: dict[str, float], blocks: dict[str, int]) -> Iterator[tuple[str, int, int, int, int]]:
+    """(source, block, release, deadline, slot) for all ``blocks`` of each source, by slot.
 
-
-def frame(weights: dict[str, int]) -> list[tuple[str, int, int, int, int]]:
-    """One period of the schedule: (source, block, release, deadline, slot)."""
-    slots = sum(weights.values())
-    done = dict.fromkeys(weights, 0)
-    plan = []
-    for slot in range(slots):
-        released = [(-(-(k + 1) * slots // weights[s]), s) for s, k in done.items() if k < weights[s] and k * slots // weights[s] <= slot]
-        deadline, source = min(released)
-        plan.append((source, done[source], done[source] * slots // weights[source], deadline, slot))
+    Shares are those of the sources that have blocks, in whole numbers without rounding.
+    """
+    exact = {s: Fraction(weights[s]) for s, n in sorted(blocks.items()) if n}
+    unit = math.lcm(*(w.denominator for w in exact.values()))
+    parts = {s: int(w * unit) for s, w in exact.items()}
+    whole, slot, done = sum(parts.values()), 0, dict.fromkeys(parts, 0)
+    waiting, released = [(0, s) for s in parts], []
+    while waiting or released:
+        if not released:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            release, source = heappop(waiting)
+            heappush(released, (-(-(done[source] + 1) * whole // parts[source]), source, release))
+        deadline, source, release = heappop(released)
+        yield source, done[source], release, deadline, slot
         done[source] += 1
-    return plan
+        if done[source] < blocks[source]:
+            heappush(waiting, (done[source] * whole // parts[source], source))
+        slot += 1
 
 
-def _frame_table(spark: SparkSession, weights: dict[str, int]) -> DataFrame:
-    names = ["lane", "turn", "frame_release", "frame_deadline", "frame_slot"]
-    rows = json.dumps([dict(zip(names, row, strict=True)) for row in frame(weights)])
-    kind = "array<struct<lane: string, turn: long, frame_release: long, frame_deadline: long, frame_slot: long>>"
-    return spark.range(1).select(F.inline(F.from_json(F.lit(rows), kind)))
+def _stored_schedule(spark: SparkSession, weights: dict[str, float], blocks: dict[str, int]) -> DataFrame:
+    """The schedule as a table, with each block's ``turn`` among all blocks."""
+    path = f"{new_run_dir(spark, 'mixing')}/schedule"
+    rows = ((*row, turn) for turn, row in enumerate(schedule(weights, blocks)))
+    piece = list(islice(rows, PLAN_ROWS))
+    while True:
+        columns = list(zip(*piece, strict=True)) or [()] * len(PLAN)
+        table = pa.table([pa.array(c, f.type) for c, f in zip(columns, PLAN, strict=True)], schema=PLAN)
+        spark.createDataFrame(table).write.mode("append").parquet(path)
+        piece = list(islice(rows, PLAN_ROWS))
+        if not piece:
+            return spark.read.parquet(path)
 
 
 def mix(spark: SparkSession, rows: DataFrame, targets: dict[str, float], size: str, source: str = "source", key: str = "doc_id", block_bytes: int = BLOCK_BYTES, seed: int = 29) -> DataFrame:
@@ -61,10 +79,10 @@ def mix(spark: SparkSession, rows: DataFrame, targets: dict[str, float], size: s
     ``targets`` maps a source to its weight; sources without one, null included, share the
     weight at key "" (by default the smallest weight given) as a single source.
     """
-    weights = whole_weights({"": min(targets.values()), **{f"={s}": w for s, w in targets.items() if s != ""}, **({"": targets[""]} if "" in targets else {})})
-    slots = sum(weights.values())
-    plan = _frame_table(spark, weights)
-    lanes = plan.groupBy("lane").agg(F.count(F.lit(1)).alias("turns")).withColumnRenamed("lane", "known")
+    if not targets or min(targets.values()) <= 0:
+        raise ValueError("every source needs a target weight above 0")
+    weights = {"": min(targets.values()), **{f"={s}": w for s, w in targets.items() if s != ""}, **({"": targets[""]} if "" in targets else {})}
+    lanes = spark.range(1).select(F.explode(F.from_json(F.lit(json.dumps(list(weights))), "array<string>")).alias("known"))
     light = rows.select(
         F.struct(*[F.col(c) for c in rows.columns]).alias("row"),
         stratum_key(F.col(source)).alias("own"),
@@ -76,19 +94,11 @@ def mix(spark: SparkSession, rows: DataFrame, targets: dict[str, float], size: s
         "row", F.coalesce("known", F.lit("")).alias("lane"), "size", "shuffled", "tie"
     )
     ordered = number_rows(named, ["lane"], hash_bucket(F.col("shuffled")), ["shuffled", "tie"], size="size")
-    blocks = ordered.drop("position", "group_rows").withColumn("block", F.expr(f"size_before div {block_bytes}"))
-    turned = blocks.join(F.broadcast(lanes), F.col("lane") == F.col("known")).select(
-        "row", "lane", "tie", "size_before", "block", F.expr("block % turns").alias("turn"), (F.expr("block div turns") * slots).alias("base")
-    )
-    placed = turned.join(F.broadcast(plan), ["lane", "turn"]).withColumn("slot", F.col("base") + F.col("frame_slot"))
-    last = placed.agg(F.max("slot")).first()[0] or 0
-    everything = placed.withColumn("all", F.lit(0))
-    out = number_rows(everything, ["all"], F.expr(f"slot * {BUCKETS} div {last + 1}"), ["slot", "size_before", "tie"])
-    return out.select(
-        "row.*",
-        "block",
-        (F.col("base") + F.col("frame_release")).alias("release"),
-        (F.col("base") + F.col("frame_deadline")).alias("deadline"),
-        "slot",
-        "position",
-    )
+    sizes = named.groupBy("lane").agg(F.sum("size").alias("size")).collect()
+    blocks = {r["lane"]: (r["size"] or 0) // block_bytes + 1 for r in sizes}
+    plan = _stored_schedule(spark, weights, blocks)
+    cut = ordered.drop("position", "group_rows").withColumn("block", F.expr(f"size_before div {block_bytes}"))
+    everything = cut.join(plan, ["lane", "block"]).withColumn("all", F.lit(0))
+    turns = max(1, sum(blocks.values()))
+    out = number_rows(everything, ["all"], F.expr(f"turn * {BUCKETS} div {turns}"), ["slot", "size_before", "tie"])
+    return out.select("row.*", "block", "release", "deadline", "slot", "position")
