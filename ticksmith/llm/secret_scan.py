@@ -86,15 +86,17 @@ def scan(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 def update_ledger(spark: SparkSession, files: DataFrame, ledger: str, path: str = "path", rules: tuple[Rule, ...] = RULES) -> None:
     """Scan what ``files`` (``path``, blob, text) hold that the ledger lacks, and append it.
 
-    One copy of each blob is scanned, that of the smallest path. A run stopped before its
-    append leaves the ledger as it was.
+    One copy of each blob is scanned, that of the smallest path, also if rows repeat both. A
+    run stopped before its append leaves the ledger as it was.
     """
     wanted = F.explode(F.array(*[F.struct(F.lit(r.kind).alias("rule"), F.lit(r.version).alias("version")) for r in rules]))
-    chosen = files.groupBy("blob").agg(F.min(path).alias("at")).select("blob", "at", wanted.alias("r")).select("blob", "at", "r.*")
+    own = F.struct(F.col(path).alias("path"))
+    chosen = files.groupBy("blob").agg(F.min(own).alias("at")).select("blob", "at", wanted.alias("r")).select("blob", "at", "r.*")
     known = spark.read.schema(LEDGER).parquet(ledger).select("blob", "rule", "version")
     due = chosen.join(known, ["blob", "rule", "version"], "left_anti").groupBy("blob", "at").agg(F.collect_set("rule").alias("due"))
     due = due.withColumnRenamed("blob", "due_blob").hint("shuffle_hash")
-    texts = files.join(due, F.expr(f"blob = due_blob and {path} <=> at")).select("blob", "text", "due")
+    copies = files.select("blob", "text", own.alias("own")).join(due, F.expr("blob = due_blob and own = at"))
+    texts = copies.select("blob", "own", "text", "due").dropDuplicates(["blob", "own"])
     scan(texts, rules).write.mode("append").parquet(ledger)
 
 
