@@ -112,6 +112,21 @@ def test_main_text_by_markup_and_by_neighbours(spark):
     assert html_text.main_text(*lines) == "Second 2"
 
 
+def test_copies_and_shared_article_lines_keep_their_text(spark):
+    """Pages made up for the test."""
+    article = "<div>Top</div><article><p>Own %s</p><ul><li>Yes</li></ul></article>"
+    plain = "<div>Top</div><p>Text %s</p>"
+    pages = [(1, "http://a.b/1", article % 1), (2, "http://a.b/2", article % 2)]
+    pages += [(i, f"http://c.d/{i // 2}?v={i}", plain % (i // 2)) for i in range(4, 8)]
+    pages += [(i, f"http://e.f/x?v={i}", plain % 9) for i in (8, 9)]
+    out = html_text.extract(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)).collect()
+    got = {r.page_id: r.text for r in out}
+    assert got[1] == "Own 1\nYes" and got[2] == "Own 2\nYes" and got[8] == got[9] == "Top\nText 9"
+    assert all(got[i].endswith(f"Text {i // 2}") for i in range(4, 8))
+    lines = [html_text.page_lines(article % i) for i in (1, 2)]
+    assert html_text.main_text(*lines) == "Own 1\nYes"
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(200):

@@ -2,9 +2,10 @@
 
 Pages of a site share their frame: menus, notices, footers. Pages are sorted by host and URL
 path, so that each page stands beside the one with the nearest URL. The longest common
-subsequence of the two pages' text lines is what they share, and shared lines go. Headings
-and paragraphs inside an article element are the page's own words and stay even when
-another page quotes them. Of frames that differ from page to page, the markup tells.
+subsequence of the two pages' text lines is what they share, and shared lines go. A copy of
+the page tells nothing about its frame, so the nearest page with other lines is taken. All
+text inside an article element is the page's own and stays even when another page has it
+too. Of frames that differ from page to page, the markup tells.
 """
 
 from __future__ import annotations
@@ -41,20 +42,20 @@ FRAME_NAMES = re.compile(
     r"|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split())
+#: Copies that wait for another page of their host are given out in runs of so many.
+HELD_ROWS = 1000
 
 
 class Line(NamedTuple):
     text: str
     frame: bool
     article: bool
-    prose: bool
 
 
 def page_lines(page: str | None) -> list[Line]:
     """The visible text of a page, a line per block, in page order."""
     lines: list[Line] = []
-    open_: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+    open_: list[tuple[str, bool, bool]] = [("", False, False)]
     held: list[str] = []
     source, at = page or "", 0
 
@@ -82,11 +83,11 @@ def page_lines(page: str | None) -> list[Line]:
         elif name not in VOID and not tag[4].endswith("/"):
             if name == "p" and open_[-1][0] == "p":
                 open_.pop()
-            _, frame, article, prose = open_[-1]
+            _, frame, article = open_[-1]
             article = article or name in ("article", "main")
             names = " ".join(m.strip("\"'") for m in _NAMES.findall(tag[4])) if tag[4] else ""
             frame = frame or name in FRAME or (name == "header" and not article) or (name not in ("body", "html", "article", "main") and bool(FRAME_NAMES.search(names)))
-            open_.append((name, frame, article, prose or name in PROSE))
+            open_.append((name, frame, article))
     held.append(source[at:])
     flush()
     return lines
@@ -120,41 +121,47 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
 
 def main_text(lines: list[Line], neighbour: list[Line] | None) -> str:
     """The lines that are the page's own: inside its article element if it has one."""
-    own = [i for i, line in enumerate(lines) if not (line.article and line.prose)]
-    shared = common_lines([lines[i].text for i in own], [x.text for x in neighbour if not (x.article and x.prose)]) if neighbour else set()
-    gone = {own[i] for i in shared}
-    left = [line for i, line in enumerate(lines) if i not in gone and not line.frame]
-    marked = any(line.article for line in lines)
-    return "\n".join(line.text for line in left if line.article or not marked)
+    own = [line for line in lines if not line.frame]
+    if any(line.article for line in lines):
+        return "\n".join(line.text for line in own if line.article)
+    shared = common_lines([line.text for line in own], [x.text for x in neighbour if not x.article]) if neighbour else set()
+    return "\n".join(line.text for i, line in enumerate(own) if i not in shared)
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every page.
 
-    A page is compared with the one before it in URL order on its host, or, if it is the
-    first of its task there, with the one after it. A page alone on its host, or whose URL is
-    null, is judged by markup only. Null and empty pages give an empty text.
+    A page is compared with the last one before it in URL order on its host that is no copy
+    of it, or, if its task has none, with the first such one after it. A page without any, or
+    whose URL is null, is judged by markup only. Null and empty pages give an empty text.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before: tuple | None = None
-        first: tuple | None = None
+        last_host = last_own = last_lines = text = None
+        held: list[tuple] = []
+
+        def release(neighbour: list[Line] | None) -> Iterator[pd.DataFrame]:
+            found = main_text(last_lines, neighbour) if held else ""
+            for i in range(0, len(held), HELD_ROWS):
+                yield _rows([(*page, found) for page in held[i : i + HELD_ROWS]])
+            held.clear()
+
         for batch in batches:
             out = []
             for page_id, url, source, host in zip(batch["page_id"], batch["url"], batch["html"], batch["host"], strict=True):
                 lines = page_lines(source)
-                same = before is not None and host is not None and before[0] == host
-                if first is not None:
-                    out.append((*first[:2], main_text(first[2], lines if same else None)))
-                    first = None
-                if same:
-                    out.append((page_id, url, main_text(lines, before[1])))
+                own = [(line.text, line.article) for line in lines if not line.frame]
+                same = host is not None and last_host == host
+                if not same or own != last_own:
+                    yield from release(lines if same else None)
+                    text = main_text(lines, last_lines) if same else None
+                    last_host, last_own, last_lines = host, own, lines
+                if text is None:
+                    held.append((page_id, url))
                 else:
-                    first = (page_id, url, lines)
-                before = (host, lines)
+                    out.append((page_id, url, text))
             yield _rows(out)
-        if first is not None:
-            yield _rows([(*first[:2], main_text(first[2], None))])
+        yield from release(None)
 
     host = F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)", 1))
     path = F.regexp_extract("url", r"^(?:[A-Za-z][\w+.-]*:)?//[^/?#]*([^?#]*)", 1)
