@@ -195,6 +195,13 @@ def test_similar_vectors_equal_all_pairs(spark, monkeypatch):
     ]
 
 
+def test_close_vectors_share_a_cell_across_a_wide_edge():
+    half = np.arccos(0.9801) / 2
+    turn = np.pi / 4 + np.array([-half, half])
+    joins = embedding_dedup.near_cells(np.stack([np.cos(turn), np.sin(turn)], 1), np.eye(2), 0.98)
+    assert (joins[0] & joins[1]).any()
+
+
 def test_word_hashes_tell_words_apart():
     texts = ["ab ba ab", "x" * 5000 + " " + "x" * 5001, "", "ab"]
     (_, data), = wordhash.chunks(texts)

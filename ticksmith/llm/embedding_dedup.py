@@ -23,8 +23,8 @@ from ticksmith.session import new_run_dir
 #: Vectors that the centres are fitted on, and how many stand behind each centre at least.
 SAMPLE_VECTORS, SAMPLE_PER_CELL = 20_000, 50
 ROUNDS = 8
-#: A vector also joins cells whose centre is at most so much less similar than the nearest.
-MARGIN = 0.1
+#: Allowance for rounding when a vector's centres are compared.
+ROUNDING = 1e-9
 BLOCK = 1024
 
 
@@ -58,12 +58,22 @@ def fit_cells(vectors: DataFrame, rows: int) -> dict[int, np.ndarray]:
     return found
 
 
-def _assign(vectors: DataFrame, middles: dict[int, np.ndarray]) -> DataFrame:
+def near_cells(x: np.ndarray, middle: np.ndarray, least: float) -> np.ndarray:
+    """Which cells each unit vector joins, so that all pairs of cosine ``least`` share one.
+
+    Such vectors are at most sqrt(2 - 2 * least) apart. On the line between their nearest
+    centres, one of them is therefore within half of that of the edge, and joins both cells.
+    """
+    near = x @ middle.T
+    apart = np.sqrt(np.maximum(0, 2 - 2 * middle @ middle.T))
+    return near >= near.max(1, keepdims=True) - np.sqrt(max(0, 2 - 2 * least)) / 2 * apart[near.argmax(1)] - ROUNDING
+
+
+def _assign(vectors: DataFrame, middles: dict[int, np.ndarray], least: float) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, own in batch.groupby(batch["embedding"].map(len)):
-                near = _unit(own["embedding"]) @ middles[size].T if size in middles else np.ones((len(own), 1))
-                joins = near >= near.max(1, keepdims=True) - MARGIN
+                joins = near_cells(_unit(own["embedding"]), middles[size], least) if size in middles else np.ones((len(own), 1), bool)
                 yield own.assign(size=size, cells=[np.flatnonzero(j).astype(np.int32) for j in joins])
 
     return vectors.mapInPandas(run, "vec_id long, label int, embedding array<double>, size int, cells array<int>")
@@ -136,7 +146,7 @@ def similar_vectors(spark: SparkSession, vectors: DataFrame, least: float = 0.98
     real = vectors.select("vec_id", F.col("label").cast("int").alias("label"), wide.alias("embedding")).where(
         f"vec_id is not null and label is not null and size(embedding) > 0 and not {bad} and exists(embedding, x -> x != 0)"
     )
-    _assign(real.dropDuplicates(["vec_id"]), fit_cells(real, real.count())).write.parquet(f"{folder}/cells")
+    _assign(real.dropDuplicates(["vec_id"]), fit_cells(real, real.count()), least).write.parquet(f"{folder}/cells")
     each = spark.read.parquet(f"{folder}/cells").withColumn("cell", F.explode("cells"))
     sizes = each.groupBy("label", "size", "cell").agg(F.expr(f"(count(*) + {BLOCK - 1}) div {BLOCK}").alias("blocks"))
     own = each.join(sizes, ["label", "size", "cell"]).withColumn("own", F.expr("pmod(xxhash64(vec_id), blocks)"))
