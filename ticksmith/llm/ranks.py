@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticksmith.session import new_run_dir
+
 BUCKETS = 4096
 
 
@@ -45,3 +47,35 @@ def number_rows(rows: DataFrame, group: list[str], bucket: Column, order: list[s
     if size:
         placed = placed.withColumn("size_before", F.col("sum_") + F.col("size_before"))
     return placed.drop("bucket_", "first_", "sum_")
+
+
+def number_in_ranges(rows: DataFrame, group: list[str], order: list[str], size: str | None = None) -> DataFrame:
+    """As ``number_rows``, for orders that no bucket can be told of beforehand.
+
+    Rows are range-partitioned and written once; what lies before each range comes from that
+    table, one row per range and group. A group with most of the rows spans many ranges.
+    """
+    spark = rows.sparkSession
+    path = new_run_dir(spark, "ranges")
+    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    ranged.withColumn("row_", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path).withColumn("range_", F.shiftright("row_", 33))
+    amount = F.col(size) if size else F.lit(0)
+    ranges = stored.groupBy("range_", *group).agg(F.count(F.lit(1)).alias("n_"), F.sum(amount).alias("s_"))
+    whole = Window.partitionBy(*group)
+    earlier = whole.orderBy("range_").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.select(
+        "range_",
+        *group,
+        F.coalesce(F.sum("n_").over(earlier), F.lit(0)).alias("first_"),
+        F.coalesce(F.sum("s_").over(earlier), F.lit(0)).alias("sum_"),
+        F.sum("n_").over(whole).alias("group_rows"),
+    )
+    inside = Window.partitionBy("range_", *group).orderBy("row_")
+    numbered = stored.withColumn("position", F.row_number().over(inside) - 1)
+    if size:
+        numbered = numbered.withColumn("size_before", F.sum(size).over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col(size))
+    placed = numbered.join(starts, ["range_", *group]).withColumn("position", F.col("first_") + F.col("position"))
+    if size:
+        placed = placed.withColumn("size_before", F.col("sum_") + F.col("size_before"))
+    return placed.drop("range_", "row_", "first_", "sum_")
