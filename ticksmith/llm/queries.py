@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticksmith.llm import embedding_dedup, html_text, line_dedup, mixing, ngram_join, packing, quality_rules, secret_scan, sharding, toxicity
+from ticksmith.llm import curve_packing, embedding_dedup, html_text, line_dedup, mixing, ngram_join, packing, quality_rules, secret_scan, sharding, toxicity
 from ticksmith.session import new_run_dir
 from ticksmith.sources.tables import read_table
 
@@ -56,6 +56,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None
     return packing.pack_documents(spark, read_table(spark, tables_dir, "documents"), tokenizer)
 
 
+def related_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Pack related documents together into sequences that need no padding."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = curve_packing.pack_documents(spark, read_table(spark, tables_dir, "documents"), tokenizer)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document; a third of the labels, drawn by doc_id, is never learnt from."""
     docs = read_table(spark, tables_dir, "documents")
