@@ -129,7 +129,7 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, capacit
     no pieces. Other columns are ignored.
     """
     folder = new_run_dir(spark, "curve-packing")
-    encode(docs, tokenizer).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/encoded")
+    encode(docs, tokenizer).withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(f"{folder}/encoded")
     encoded = spark.read.parquet(f"{folder}/encoded")
     light = encoded.select("row", "doc_tokens", F.lit(0).alias("all"), curve_key(encoded).alias("key"))
     placed = number_in_ranges(light, ["all"], ["key", "row"], size="doc_tokens").select("row", F.col("size_before").alias("first"))
