@@ -174,6 +174,8 @@ def test_similar_documents_on_odd_rows(spark, documents, nothing):
 
 def test_similar_vectors_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK", 16)
+    monkeypatch.setattr(embedding_dedup, "HOME_VECTORS", 25)
+    monkeypatch.setattr(embedding_dedup, "SAMPLE_PER_CELL", 20)
     rng = np.random.default_rng(6)
     middle = rng.normal(size=(12, 32))
     x = middle[rng.integers(0, 12, 300)] + rng.normal(size=(300, 32)) * rng.choice([0.02, 0.1, 0.5], (300, 1))
@@ -187,9 +189,8 @@ def test_similar_vectors_equal_all_pairs(spark, monkeypatch):
     linked &= np.array([[a is not None and a == b for b in labels] for a in labels])
     np.fill_diagonal(linked, False)
     counts, roots = linked.sum(1), groups_of(300, linked)
-    found = sum(got[i].n_links for i in range(300))
-    assert 0.9 * counts.sum() <= found <= counts.sum()
-    assert np.mean([got[i].component_id == roots[i] for i in range(300)]) > 0.9
+    assert [got[i].n_links for i in range(300)] == list(counts)
+    assert [got[i].component_id for i in range(300)] == list(roots)
     assert [(got[i].n_links, got[i].component_id) for i in (5, 7, 300, 301, 302, 303, 304, 305)] == [
         (0, 5), (0, 7), (0, 300), (0, 301), (0, 302), (0, 303), (1, 304), (1, 304)
     ]

@@ -2,9 +2,10 @@
 
 Cell centres are fitted on a bounded sample. Every vector goes to the cell of its nearest
 centre and to those nearly as near, so that close vectors meet in one cell even at its edge.
-Cells are cut into blocks of bounded size, and all pairs of a cell's blocks are compared by
-matrix products. A pair that meets in several cells counts in the first of them only. Blocks
-return link counts and the edges of a spanning forest, never the pairs.
+Of each close pair one vector lies in the other's home cell, so a cell's home vectors are
+compared with all its members, and its visitors not with each other. Cells are cut into blocks
+of bounded size, compared by matrix products. A pair that meets in two home cells counts in the
+first only. Blocks return link counts and the edges of a spanning forest, never the pairs.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from ticksmith.session import new_run_dir
 
 #: Vectors that the centres are fitted on, and how many stand behind each centre at least.
 SAMPLE_VECTORS, SAMPLE_PER_CELL = 20_000, 50
+#: Vectors that a cell should be home to.
+HOME_VECTORS = 256
 ROUNDS = 8
 #: Allowance for rounding when a vector's centres are compared.
 ROUNDING = 1e-9
@@ -53,13 +56,13 @@ def fit_cells(vectors: DataFrame, rows: int) -> dict[int, np.ndarray]:
     drawn = drawn.sort_values("vec_id")
     found = {}
     for size, own in drawn.groupby(drawn["embedding"].map(len)):
-        cells = min(int(np.ceil(np.sqrt(rows) / 2)), len(own) // SAMPLE_PER_CELL) or 1
+        cells = min(-(-rows // HOME_VECTORS), len(own) // SAMPLE_PER_CELL) or 1
         found[int(size)] = centres(_unit(own["embedding"]), cells)
     return found
 
 
 def near_cells(x: np.ndarray, middle: np.ndarray, least: float) -> np.ndarray:
-    """Which cells each unit vector joins, so that all pairs of cosine ``least`` share one.
+    """Which cells each unit vector joins, so that of all pairs of cosine ``least`` one joins the other's home.
 
     Such vectors are at most sqrt(2 - 2 * least) apart. On the line between their nearest
     centres, one of them is therefore within half of that of the edge, and joins both cells.
@@ -73,19 +76,31 @@ def _assign(vectors: DataFrame, middles: dict[int, np.ndarray], least: float) ->
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, own in batch.groupby(batch["embedding"].map(len)):
-                joins = near_cells(_unit(own["embedding"]), middles[size], least) if size in middles else np.ones((len(own), 1), bool)
-                yield own.assign(size=size, cells=[np.flatnonzero(j).astype(np.int32) for j in joins])
-
-    return vectors.mapInPandas(run, "vec_id long, label int, embedding array<double>, size int, cells array<int>")
-
-
-def _meet_first(a: pd.Series, b: pd.Series, cell: int, links: np.ndarray) -> np.ndarray:
-    """Of ``links``, those between vectors that share no cell before ``cell``."""
-    earlier = sorted({c for cells in a for c in cells if c < cell} & {c for cells in b for c in cells if c < cell})
-    if earlier:
-        one, two = (np.array([[c in set(cells) for c in earlier] for cells in side], np.float32) for side in (a, b))
-        links &= one @ two.T == 0
-    return links
+                if size in middles:
+                    x = _unit(own["embedding"])
+                    home, joins = (x @ middles[size].T).argmax(1), near_cells(x, middles[size], least)
+                else:
+                    home, joins = 0, np.ones((len(own), 1), bool)
+                yield own.assign(size=size, home=home, cells=[np.flatnonzero(j).astype(np.int32) for j in joins])
+
+    return vectors.mapInPandas(run, "vec_id long, label int, embedding array<double>, size int, home int, cells array<int>")
+
+
+def _met_before(a: pd.DataFrame, b: pd.DataFrame, cell: int) -> np.ndarray:
+    """Which pairs of ``a``, at home in ``cell``, and ``b`` already met in b's home cell, row by row."""
+    before = np.zeros((len(a), len(b)), bool)
+    home = b["home"].to_numpy()
+    earlier = np.unique(home[home < cell])
+    if len(earlier):
+        cells = np.concatenate(a["cells"].to_list())
+        row = np.repeat(np.arange(len(a)), a["cells"].map(len))
+        place = np.minimum(np.searchsorted(earlier, cells), len(earlier) - 1)
+        known = earlier[place] == cells
+        joined = np.zeros((len(a), len(earlier)), bool)
+        joined[row[known], place[known]] = True
+        late = np.flatnonzero(home < cell)
+        before[:, late] = joined[:, np.searchsorted(earlier, home[late])]
+    return before
 
 
 def _star(links: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -115,12 +130,17 @@ def compare_cells(members: DataFrame, least: float) -> DataFrame:
                 continue
             i, j, cell = (int(group[c].iloc[0]) for c in ("i", "j", "cell"))
             own = (group["own"] == i).to_numpy()
+            at_home = np.flatnonzero(group["home"].to_numpy() == cell)
             x, ids = _unit(group["embedding"]), group["vec_id"].to_numpy()
-            links = x @ x.T >= least
-            np.fill_diagonal(links, False)
+            near = x[at_home] @ x.T >= least
             if i != j:
-                links &= own[:, None] != own[None]
-            links = _meet_first(group["cells"], group["cells"], cell, links)
+                near &= own[at_home][:, None] != own[None]
+            linked = np.flatnonzero(near.any(0))
+            near[:, linked] &= ~_met_before(group.iloc[at_home], group.iloc[linked], cell)
+            links = np.zeros((len(x), len(x)), bool)
+            links[at_home] = near
+            links |= links.T
+            np.fill_diagonal(links, False)
             count = links.sum(1)
             some = count > 0
             if some.any():
@@ -138,7 +158,7 @@ def similar_vectors(spark: SparkSession, vectors: DataFrame, least: float = 0.98
     Vectors link if their labels are equal and their cosine is at least ``least``; the
     smallest vec_id of a group is kept. Null, empty and zero vectors, those with null or
     non-finite parts, and those without a label or vec_id link with nothing. Of rows that
-    share a vec_id, one is compared and all get its result.
+    share a vec_id, the first by label and numbers is compared and all get its result.
     """
     folder = new_run_dir(spark, "embeddings")
     wide = F.col("embedding").cast("array<double>")
@@ -146,7 +166,8 @@ def similar_vectors(spark: SparkSession, vectors: DataFrame, least: float = 0.98
     real = vectors.select("vec_id", F.col("label").cast("int").alias("label"), wide.alias("embedding")).where(
         f"vec_id is not null and label is not null and size(embedding) > 0 and not {bad} and exists(embedding, x -> x != 0)"
     )
-    _assign(real.dropDuplicates(["vec_id"]), fit_cells(real, real.count()), least).write.parquet(f"{folder}/cells")
+    first = real.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("own")).select("vec_id", "own.*")
+    _assign(first, fit_cells(real, real.count()), least).write.parquet(f"{folder}/cells")
     each = spark.read.parquet(f"{folder}/cells").withColumn("cell", F.explode("cells"))
     sizes = each.groupBy("label", "size", "cell").agg(F.expr(f"(count(*) + {BLOCK - 1}) div {BLOCK}").alias("blocks"))
     own = each.join(sizes, ["label", "size", "cell"]).withColumn("own", F.expr("pmod(xxhash64(vec_id), blocks)"))
