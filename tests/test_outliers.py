@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from ticksmith.operators.outliers import replace_jumps, suppress_spikes
+from ticksmith.operators.outliers import price_runs, replace_jumps, suppress_spikes
 
 JUMPS = [
     ([100, 100, 110, 100, 100], [100, 110, 100, 100, 100]),
@@ -22,6 +23,16 @@ SPIKES = [
 ]
 
 
+def test_a_huge_file_is_filtered_by_many_tasks(spark):
+    """No task reads more than one block of the only file, and its runs are few."""
+    lines = spark.range(40_000).selectExpr("'one' as series", "id as pos", "if(id % 1000 = 7, 150.0D, if(id > 20000, 120.0D, 100.0D)) as price")
+    out = suppress_spikes(lines, ["series"], "pos", "price", block_rows=2500)
+    assert {r.clean_price for r in out.collect()} == {100.0}
+    blocks = lines.withColumn("_blk", F.expr("pos div 2500"))
+    runs = price_runs(blocks, ["series", "_blk"], "pos", "price", 0.04)
+    assert runs.select("_blk", "_run").distinct().count() < 120
+
+
 def _frame(spark, cases):
     rows = [(f"s{i}", j, None if v is None else float(v)) for i, (seq, _) in enumerate(cases) for j, v in enumerate(seq)]
     return spark.createDataFrame(rows, "series string, pos long, price double")
@@ -48,8 +59,8 @@ def test_suppress_spikes(spark):
         assert got[f"s{i}"] == [None if v is None else float(v) for v in want]
 
 
-@pytest.mark.parametrize("parts", [1, 3, 7])
-def test_suppress_spikes_independent_of_partitioning(spark, parts):
+@pytest.mark.parametrize(("parts", "block_rows"), [(1, 1 << 16), (3, 16), (7, 1)])
+def test_suppress_spikes_independent_of_partitioning(spark, parts, block_rows):
     import random
 
     rnd = random.Random(5)
@@ -60,12 +71,15 @@ def test_suppress_spikes_independent_of_partitioning(spark, parts):
             p = p * (1 + rnd.uniform(-0.06, 0.06)) if rnd.random() > 0.02 else None
             rows.append((f"s{s}", j, p))
             p = p or 100.0
+    # Prices that move for good, bad prints, zeros and a negative price.
+    moved = [100.0] * 40 + [120.0 + i % 3 for i in range(90)] + [99.0, 140.0] + [97.0] * 20 + [0.0, 0.0, 96.0, -5.0, -5.1, 95.0, None, None, 50.0, 49.0, float("nan"), 90.0]
+    rows += [("moved", j, p) for j, p in enumerate(moved)] + [("from zero", j, p) for j, p in enumerate([0.0, 5.0, None, -3.0, 7.0, 7.1])]
     df = spark.createDataFrame(rows, "series string, pos long, price double").repartition(parts)
 
     def brute(seq):
         out, prev = [], None
         for v in seq:
-            if v is None:
+            if v is None or v != v:
                 out.append(None)
                 prev = None
                 continue
@@ -75,7 +89,7 @@ def test_suppress_spikes_independent_of_partitioning(spark, parts):
             prev = v
         return out
 
-    got = _series(suppress_spikes(df, ["series"], "pos", "price").orderBy("series", "pos").collect(), "clean_price")
+    got = _series(suppress_spikes(df, ["series"], "pos", "price", block_rows=block_rows).orderBy("series", "pos").collect(), "clean_price")
     by_series = {}
     for s, j, p in rows:
         by_series.setdefault(s, []).append(p)

@@ -63,14 +63,13 @@ class TickCleaning:
         lines = tk.with_running_size(self.sides())
         if self.opt.spike_cutoff is None:
             return lines
-        trades = lines.where(F.col("side") == "last")
-        clean = outliers.suppress_spikes(trades, tk.DELIVERY, "line_no", "value", self.opt.spike_cutoff)
-        clean = clean.select(*tk.DELIVERY, "line_no", F.col("clean_price"), F.lit("last").alias("side"))
-        return (
-            lines.join(clean, [*tk.DELIVERY, "side", "line_no"], "left")
-            .withColumn("value", F.when(F.col("side") == "last", F.col("clean_price")).otherwise(F.col("value")))
-            .drop("clean_price")
-        )
+        block, cutoff = [*tk.DELIVERY, "_blk"], self.opt.spike_cutoff
+        within = [*block, "side"]
+        runs = outliers.price_runs(lines, within, "line_no", "value", cutoff)
+        held = outliers.held_prices(runs.where("side = 'last'"), tk.DELIVERY, "_blk", "line_no", cutoff)
+        joined = runs.join(held.hint("shuffle_hash"), block, "left")
+        clean = F.when(F.col("side") == "last", outliers.accepted_price(within, "line_no", cutoff))
+        return joined.withColumn("value", clean.otherwise(F.col("value"))).drop("_price", "_run", "_run_from", "held")
 
     def buckets(self) -> DataFrame:
         return rs.wide_buckets(self.running(), self.opt.step_seconds)
