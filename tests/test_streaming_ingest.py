@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from ticksmith.plans import loading
 from ticksmith.plans.store import TickStore
 from ticksmith.session import new_run_dir
+from ticksmith.sources.tables import read_table
 from ticksmith.streaming import ingest
 
 LINES = "src_path string, line_no long, times string, type string, value double, size long, condcode string, arrived_at timestamp_ntz"
@@ -15,36 +19,56 @@ def lines_of(path: str, arrived: int, *times: str) -> list[tuple]:
     return [(path, i, t, "TRADE", 10.0 + i, 5, None, dt.datetime(2023, 2, arrived)) for i, t in enumerate(times)]
 
 
-def test_paths_decide_what_is_new_and_a_replay_adds_nothing(spark):
-    root = new_run_dir(spark, "sink-test")
-    store = TickStore(spark, f"{root}/store")
+def test_a_stop_at_any_step_loses_and_repeats_nothing(spark, monkeypatch):
+    """Each micro-batch is stopped before, amid and after each write, then replayed by a new run."""
+    files = [
+        lines_of("data/AAA/2023-01-02.csv", 1, "2023-01-02 10:00:00", "2023-01-02 10:00:00", "2023-01-03 10:00:00"),
+        # Another file of a stored ticker and date, with a line equal to a stored one.
+        lines_of("data/AAA/2023-01-03.csv", 2, "2023-01-02 10:00:00", *[f"2023-01-03 10:0{i}:00" for i in range(5)]),
+        lines_of("data/AAA/2023-01-02.csv", 3, "2023-01-02 10:00:00"),  # re-deliveries only
+        lines_of("data/BBB/2023-01-02.csv", 4, "2023-01-02 11:00:00") + lines_of("data/AAA/2023-01-03.csv", 5, "2023-01-02 11:00:00"),
+    ]
+    whole = TickStore(spark, new_run_dir(spark, "whole"))
+    whole.create("tick_data")
+    loading.store_tick_data(spark.createDataFrame(sum(files, []), LINES), whole)
+    expected = sorted(map(tuple, whole.read("tick_data").collect()))
+    assert len(expected) == 3 + 6 + 1
+
+    store = TickStore(spark, new_run_dir(spark, "stopped"))
     store.create("tick_data")
-    sink = ingest.tick_data_sink(store, f"{root}/log")
-    monday = spark.createDataFrame(lines_of("data/AAA/2023-01-02.csv", 1, "2023-01-02 10:00:00", "2023-01-03 10:00:00"), LINES)
-    tuesday = spark.createDataFrame(lines_of("data/AAA/2023-01-03.csv", 2, *[f"2023-01-03 10:0{i}:00" for i in range(5)]), LINES)
-    again = spark.createDataFrame(lines_of("data/AAA/2023-01-02.csv", 3, "2023-01-02 10:00:00"), LINES)
-    sink(monday, 0)
-    sink(tuesday, 1)
-    assert store.read("tick_data").count() == 7
-    sink(tuesday, 1)
-    sink(again, 2)
-    assert store.read("tick_data").count() == 7
-    # A new run opens the same log; its first micro-batch was claimed but never stored.
-    late = spark.createDataFrame(lines_of("data/BBB/2023-01-02.csv", 4, "2023-01-02 11:00:00"), LINES)
-    late.select("src_path", "arrived_at").distinct().write.parquet(f"{root}/log/epoch=3")
-    ingest.tick_data_sink(store, f"{root}/log")(late, 3)
-    assert store.read("tick_data").count() == 8
+    write, commit = TickStore._write, TickStore._commit
 
+    def half_written(self, df, table, path, mode):
+        write(self, df.limit(1), table, path, mode)
+        raise InterruptedError
 
-def test_a_batch_reads_only_the_stored_dates_it_touches(spark, small_dir, monkeypatch):
-    from ticksmith.plans import loading
-    from ticksmith.sources.tables import read_table
+    def stop(*args):
+        raise InterruptedError
+
+    def stop_after(step):
+        def run(*args):
+            step(*args)
+            raise InterruptedError
 
+        return run
+
+    stops = [("_write", stop), ("_write", half_written), ("_write", stop_after(write)), ("_commit", stop_after(commit))]
+    for epoch, rows in enumerate(files):
+        batch = spark.createDataFrame(rows, LINES)
+        for name, broken in stops:
+            with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+                patched.setattr(TickStore, name, broken)
+                ingest.tick_data_sink(store, "ticks")(batch, epoch)
+        ingest.tick_data_sink(store, "ticks")(batch, epoch)
+    assert sorted(map(tuple, store.read("tick_data").collect())) == expected
+
+
+def test_a_batch_reads_only_the_stored_dates_it_touches(spark, small_dir, monkeypatch):
     store = TickStore(spark, new_run_dir(spark, "prune-test"))
     store.create("market_tick")
     seen = []
-    resolve = loading.batches.resolve
-    monkeypatch.setattr(loading.batches, "resolve", lambda *a, **k: seen.append(k["stored_keys"]) or resolve(*a, **k))
+    known = loading.spans.holding_stored
+    monkeypatch.setattr(loading.spans, "holding_stored", lambda *a: seen.append(a[-1]) or known(*a))
     for month in ("01", "02"):
         raw = read_table(spark, small_dir, "raw_ticks").where(f"src_path like '%/2023-{month}-0%'")
         loading.append_snapshots(raw, read_table(spark, small_dir, "tickers"), store)

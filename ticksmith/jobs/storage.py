@@ -100,9 +100,7 @@ def clean_tick_folder(
 ) -> DataFrame:
     """Clean the CSV files ``<folder>/<ticker>/<date>.csv`` into market_tick and ohlc; returns ohlc."""
     store = _opened(spark, store_root, "tick-folder", "market_tick", "ohlc")
-    out = loading.delivery_outputs(read_tick_csv(spark, folder, tickers), store)
-    loading.append_batches(store, "market_tick", out.snapshots, staged=True)
-    loading.append_batches(store, "ohlc", out.bars)
+    loading.load_deliveries(read_tick_csv(spark, folder, tickers), None, store)
     return store.read("ohlc")
 
 

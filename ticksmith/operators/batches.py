@@ -104,6 +104,7 @@ def resolve(
     if prechecked is not None:
         rejected = prechecked.select(*batch, "reason").unionByName(rejected)
     rejected = rejected.groupBy(*batch).agg(F.min("reason").alias("reason")).persist()
+    held = [summary, rejected]
 
     valid_rows = rows.join(rejected.select(*batch), batch, "left_anti")
     all_batches = summary.select(*batch).join(rejected.select(*batch), batch, "left_anti")
@@ -125,6 +126,7 @@ def resolve(
             )
             ranges = ranges.unionByName(pseudo)
         in_contest = contested_by_range(ranges, batch, group).where(F.col(batch[0]).isNotNull()).persist()
+        held.append(in_contest)
         contest_rows = valid_rows.join(in_contest, batch, "left_semi")
         clear = all_batches.join(in_contest, batch, "left_anti")
         if stored is not None:
@@ -213,7 +215,6 @@ def resolve(
         rejected.withColumn("accepted", F.lit(False))
     )
     out = out.checkpoint()
-    marked.unpersist()
-    summary.unpersist()
-    rejected.unpersist()
+    for frame in (marked, *held):
+        frame.unpersist()
     return out

@@ -10,17 +10,17 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticksmith.functions.paths import ticker_from_path
-from ticksmith.functions.timefmt import date_text, parse_tick_time
-from ticksmith.operators import batches
+from ticksmith.functions.timefmt import ceil_label, date_text
+from ticksmith.operators import batches, spans
 from ticksmith.operators import ticks as tk
 from ticksmith.plans.snapshots import (
-    BAR_COLUMNS,
     SNAPSHOT_COLUMNS,
     CleaningOptions,
     TickCleaning,
@@ -31,6 +31,7 @@ from ticksmith.plans.store import TickStore
 
 KEY = ["ticker", "date", "time"]
 ORDER = ["arrived_at", "src_path"]
+BAR_SECONDS = 60
 
 
 def only_tickers(raw: DataFrame, tickers: Sequence[str] | None) -> DataFrame:
@@ -40,91 +41,97 @@ def only_tickers(raw: DataFrame, tickers: Sequence[str] | None) -> DataFrame:
     return raw.where(ticker_from_path(F.col("src_path")).isin(list(tickers)))
 
 
-@dataclass
-class DeliveryOutputs:
-    snapshots: DataFrame
-    bars: DataFrame
-
-
 def _stage(df: DataFrame, store: TickStore, name: str) -> DataFrame:
-    """Write ``df`` once as a table under the store's run folder and read it back.
-
-    Validation and the write read it several times; a written table computes the
-    cleaning plan once and cuts its lineage."""
+    """Write ``df`` once as a table under the store's run folder and read it back."""
     path = f"{store.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def delivery_outputs(raw: DataFrame, store: TickStore, options: CleaningOptions | None = None) -> DeliveryOutputs:
-    """Snapshots of every delivery from its own lines, staged once, and the bars
-    derived from them (lazy)."""
-    opt = options or CleaningOptions()
-    opt = CleaningOptions(**{**opt.__dict__, "which": "all"})
-    snaps = with_date_time(TickCleaning(raw, opt).keyed_snapshots()).select(
-        *tk.DELIVERY, "label", *SNAPSHOT_COLUMNS
-    )
-    staged = _stage(snaps, store, "snapshots")
-    bars = bars_from_snapshots(staged, [*tk.DELIVERY, "ticker"]).select(*tk.DELIVERY, "label", *BAR_COLUMNS)
-    return DeliveryOutputs(staged, bars)
-
-
-def append_batches(
-    store: TickStore, table: str, rows: DataFrame, tickers: DataFrame | None = None, staged: bool = False
-) -> DataFrame:
-    """Resolve and append; returns one decision row per batch holding rows.
-
-    Keys come from the unique grid labels of one delivery, so a batch never holds
-    a key twice; only collisions across deliveries and with stored keys are
-    searched for."""
-    if not staged:
-        rows = _stage(rows, store, table)
-    # Only the stored dates that the batch touches: a partition filter on the table.
-    first, last = rows.agg(F.min("date"), F.max("date")).first()
-    existing = store.read(table).where(F.col("date").between(first, last)).select(*KEY)
-    stored_at = F.concat_ws(" ", F.col("date"), F.col("time")).try_cast("timestamp_ntz")
-    decisions = batches.resolve(
-        rows,
-        tk.DELIVERY,
-        ORDER,
-        KEY,
-        stored_keys=existing,
-        group="ticker",
-        position="label",
-        stored_position=stored_at,
-        listed=None if tickers is None else (tickers, "ticker_name"),
-        unique_in_batch=True,
-    )
-    accepted = rows.join(decisions.where("accepted").select(*tk.DELIVERY), tk.DELIVERY, "left_semi")
-    store.write(accepted.drop(*tk.DELIVERY, "label"), table)
-    return decisions
+class Deliveries:
+    """Landed deliveries, ready to be appended to market_tick and ohlc.
+
+    Only the 10-second buckets that hold a line are stored. They tell which labels a delivery's
+    snapshots and bars will have, so every append is decided first, and the rows of accepted
+    deliveries are generated once, as they are written.
+    """
+
+    def __init__(self, raw: DataFrame, store: TickStore, options: CleaningOptions | None = None):
+        self.store = store
+        self.run = TickCleaning(raw, replace(options or CleaningOptions(), which="all"))
+        self.buckets = _stage(self.run.buckets(), store, "buckets")
+        step = self.run.opt.step_seconds
+        ranges = [("grid_start", "grid_end"), ("lo_ask", "hi_ask"), ("lo_bid", "hi_bid")]
+        snapshots = spans.merged(ranges, step)
+        self.ranges = _stage(self.run.padded(self.buckets).select(*tk.DELIVERY, "ticker", snapshots.alias("spans")), store, "ranges")
+
+    def step(self, table: str) -> int:
+        return self.run.opt.step_seconds if table == "market_tick" else BAR_SECONDS
+
+    def labels(self, table: str) -> DataFrame:
+        """(delivery, ticker, spans) of the rows that ``table`` would get; bars have no holes."""
+        if table == "market_tick":
+            return self.ranges
+        first, last = F.array_min("spans.lo"), F.array_max("spans.hi")
+        whole = F.struct(ceil_label(first, BAR_SECONDS).alias("lo"), ceil_label(last, BAR_SECONDS).alias("hi"))
+        return self.ranges.withColumn("spans", F.array(whole))
+
+    def rows(self, table: str, chosen: DataFrame) -> DataFrame:
+        """The rows of ``chosen`` deliveries, with date and time."""
+        snapshots = self.run.keyed_snapshots(self.buckets.join(chosen, tk.DELIVERY, "left_semi"))
+        return with_date_time(snapshots) if table == "market_tick" else bars_from_snapshots(snapshots, [*tk.DELIVERY, "ticker"], BAR_SECONDS)
+
+    def decide(self, table: str, tickers: DataFrame | None = None) -> DataFrame:
+        """(delivery, accepted, reason) for each delivery with trades, in order of arrival.
+
+        A delivery is rejected whole if its ticker is not in ``tickers`` or if any of its keys is
+        stored already or held by an accepted earlier one."""
+        labels = self.labels(table)
+        listed, refused = labels, []
+        if tickers is not None:
+            names = tickers.select(F.col("ticker_name").alias("ticker"))
+            listed = labels.join(names, "ticker", "left_semi")
+            refused.append(labels.join(names, "ticker", "left_anti").select(*tk.DELIVERY, F.lit(batches.UNLISTED).alias("reason")))
+        # Only the stored dates that the deliveries touch: a partition filter on the table.
+        dates = labels.agg(date_text(F.min(F.array_min("spans.lo"))), date_text(F.max(F.array_max("spans.hi")))).first()
+        stored = self.store.read(table).where(F.col("date").between(*dates)).select(*KEY)
+        known = spans.holding_stored(listed, tk.DELIVERY, "ticker", stored)
+        refused.append(known.withColumn("reason", F.lit(batches.STORED_KEY)))
+        rejected = _stage(reduce(DataFrame.unionByName, refused), self.store, f"refused-{table}")
+        parts = spans.parts(labels, tk.DELIVERY, "ticker", self.step(table))
+        return batches.resolve(parts, tk.DELIVERY, ORDER, ["ticker", "part"], prechecked=rejected, unique_in_batch=True)
+
+    def append(self, table: str, tickers: DataFrame | None = None) -> DataFrame:
+        """Append the accepted deliveries to ``table``; returns the decisions."""
+        decisions = self.decide(table, tickers)
+        self.store.write(self.rows(table, decisions.where("accepted").select(*tk.DELIVERY)), table)
+        return decisions
 
 
 def append_snapshots(raw: DataFrame, tickers: DataFrame, store: TickStore) -> DataFrame:
     """Append every delivery's snapshots to market_tick; returns the decisions."""
-    out = delivery_outputs(raw, store)
-    return append_batches(store, "market_tick", out.snapshots, tickers, staged=True)
+    return Deliveries(raw, store).append("market_tick", tickers)
 
 
 def append_bars(raw: DataFrame, store: TickStore) -> DataFrame:
     """Append every delivery's one-minute bars to ohlc; returns the decisions."""
-    out = delivery_outputs(raw, store)
-    return append_batches(store, "ohlc", _stage(out.bars, store, "bars"), staged=True)
+    return Deliveries(raw, store).append("ohlc")
+
 
+def store_tick_data(raw: DataFrame, store: TickStore, stream: str | None = None, batch: int | None = None) -> DataFrame:
+    """Append the normalised ticks of each path's earliest delivery to tick_data; returns the rows added.
 
-def store_tick_data(raw: DataFrame, store: TickStore) -> DataFrame:
-    """Append the normalised ticks of each path's earliest delivery to tick_data,
-    skipping any (ticker, date) already stored so that a replay adds nothing.
-    Returns the rows appended by this call."""
-    rows = tk.tick_rows(TickCleaning(raw, CleaningOptions(which="earliest")).corrected())
-    # Only the stored dates that the lines can fall on; the clock rule moves some an hour on.
-    stamped = parse_tick_time(F.col("times"))
-    latest = F.timestamp_add("HOUR", F.lit(tk.CLOCK_SHIFT_HOURS), F.max(stamped))
-    dates = raw.agg(date_text(F.min(stamped)), date_text(latest)).first()
-    present = store.read("tick_data").where(F.col("date").between(*dates)).select("ticker", "date").distinct()
-    new = rows.join(present, ["ticker", "date"], "left_anti")
-    store.write(new, "tick_data")
-    return new
+    Files are told apart by path. One that is stored already adds nothing, while another file of
+    a stored ticker and date does. A micro-batch (``stream``, ``batch``) that was stored before
+    a restart is left as it is."""
+    log = store.loads("tick_data")
+    if batch is not None:
+        done = log.where((F.col("stream") == stream) & (F.col("batch") == batch)).select("load").first()
+        if done:
+            return store.read("tick_data", done["load"])
+    fresh = raw.join(log.where("src_path is not null").select("src_path"), "src_path", "left_anti")
+    rows = tk.tick_rows(TickCleaning(fresh, CleaningOptions(which="earliest")).corrected())
+    return store.read("tick_data", store.append_load(rows, "tick_data", fresh.select("src_path"), stream, batch))
 
 
 def dropped_lines(raw: DataFrame) -> DataFrame:
@@ -139,10 +146,9 @@ def dropped_lines(raw: DataFrame) -> DataFrame:
 
 @dataclass
 class Load:
-    """One run over a store: every delivery's rows and what became of them."""
+    """One run over a store: its deliveries and what became of them."""
 
-    snapshots: DataFrame
-    bars: DataFrame
+    deliveries: Deliveries
     snapshot_decisions: DataFrame
     bar_decisions: DataFrame
 
@@ -150,11 +156,12 @@ class Load:
         """One row per delivery in ``raw``: row counts, acceptance and reasons of both batches,
         null where a delivery has no rows, and its dropped lines."""
         out = dropped_lines(raw)
-        for name, rows, decisions in (
-            ("snapshot", self.snapshots, self.snapshot_decisions),
-            ("bar", self.bars, self.bar_decisions),
+        for name, table, decisions in (
+            ("snapshot", "market_tick", self.snapshot_decisions),
+            ("bar", "ohlc", self.bar_decisions),
         ):
-            counts = rows.groupBy(*tk.DELIVERY).agg(F.count(F.lit(1)).alias(f"{name}_rows"))
+            count = spans.label_count("spans", self.deliveries.step(table))
+            counts = self.deliveries.labels(table).select(*tk.DELIVERY, count.alias(f"{name}_rows"))
             verdicts = decisions.select(
                 *tk.DELIVERY, F.col("accepted").alias(f"{name}_stored"), F.col("reason").alias(f"{name}_reason")
             )
@@ -162,22 +169,20 @@ class Load:
         return out.withColumn("ticker", ticker_from_path(F.col("src_path")))
 
 
-def load_deliveries(raw: DataFrame, tickers_table: DataFrame, store: TickStore) -> Load:
+def load_deliveries(raw: DataFrame, tickers_table: DataFrame | None, store: TickStore) -> Load:
     """Append every delivery's snapshots to market_tick and its bars to ohlc.
 
     The two tables are judged apart, so a run that stopped between the writes is completed
     when it is repeated, and a repeated run adds nothing."""
-    out = delivery_outputs(raw, store)
-    bars = _stage(out.bars, store, "bars")
-    snapshot_decisions = append_batches(store, "market_tick", out.snapshots, tickers_table, staged=True)
-    return Load(out.snapshots, bars, snapshot_decisions, append_batches(store, "ohlc", bars, staged=True))
+    deliveries = Deliveries(raw, store)
+    return Load(deliveries, deliveries.append("market_tick", tickers_table), deliveries.append("ohlc"))
 
 
 def extend_store(raw: DataFrame, tickers_table: DataFrame, store: TickStore) -> DataFrame:
     """Add newly landed deliveries to a store; returns the snapshots that this added."""
     load = load_deliveries(raw, tickers_table, store)
     accepted = load.snapshot_decisions.where("accepted").select(*tk.DELIVERY)
-    return load.snapshots.join(accepted, tk.DELIVERY, "left_semi").select(*SNAPSHOT_COLUMNS)
+    return load.deliveries.rows("market_tick", accepted).select(*SNAPSHOT_COLUMNS)
 
 
 def delivery_outcomes(raw: DataFrame, tickers_table: DataFrame, store: TickStore) -> DataFrame:
@@ -243,30 +248,13 @@ def clean_ticks(
 
 
 def check_snapshot_keys(raw: DataFrame) -> DataFrame:
-    """Deliveries whose snapshots hold a key also held by an earlier delivery
-    ('stored_key') or twice within themselves ('repeated_key').
-
-    Only deliveries whose (ticker, label) range overlaps another delivery's can
-    share a key, and a delivery's labels are unique, so the key-level grouping
-    runs over the rows of overlapping deliveries only."""
+    """Deliveries whose snapshots hold keys that an earlier delivery of the ticker holds too
+    ('stored_key'), and how many. Told from the ranges of labels; no snapshot is generated."""
     run = TickCleaning(raw, CleaningOptions(which="all"))
-    rows = with_date_time(run.keyed_snapshots()).select(*tk.DELIVERY, "label", *KEY)
-    ranges = rows.groupBy(*tk.DELIVERY).agg(
-        F.first("ticker").alias("ticker"), F.min("label").alias("_lo"), F.max("label").alias("_hi")
-    )
-    overlapping = batches.contested_by_range(ranges, tk.DELIVERY, "ticker")
-    rows = rows.join(overlapping, tk.DELIVERY, "left_semi").drop("label")
-    per = rows.groupBy(*KEY, *tk.DELIVERY).agg(F.count(F.lit(1)).alias("_c"))
-    first = per.groupBy(*KEY).agg(F.min(F.struct(*[F.col(c) for c in ORDER])).alias("_first"))
-    j = per.join(first, KEY)
-    stored = F.struct(*[F.col(c) for c in ORDER]) != F.col("_first")
-    repeated = F.col("_c") > 1
-    agg = j.groupBy(*tk.DELIVERY).agg(
-        F.count(F.when(stored, 1)).alias("_stored"),
-        F.count(F.when(stored | repeated, 1)).alias("keys"),
-    )
-    return agg.where(F.col("keys") > 0).select(
-        *tk.DELIVERY,
-        F.when(F.col("_stored") > 0, F.lit("stored_key")).otherwise(F.lit("repeated_key")).alias("reason"),
-        F.col("keys").cast("long"),
-    )
+    step = run.opt.step_seconds
+    ranges = spans.merged([("grid_start", "grid_end"), ("lo_ask", "hi_ask"), ("lo_bid", "hi_bid")], step)
+    held = spans.parts(run.padded().select(*tk.DELIVERY, "ticker", ranges.alias("spans")), tk.DELIVERY, "ticker", step)
+    first = F.min(F.struct(*ORDER)).over(Window.partitionBy("ticker", "part"))
+    later = held.withColumn("_first", first).where(F.struct(*ORDER) != F.col("_first"))
+    shared = later.groupBy(*tk.DELIVERY).agg(F.sum("labels").alias("keys"))
+    return shared.select(*tk.DELIVERY, F.lit(batches.STORED_KEY).alias("reason"), "keys")

@@ -80,13 +80,13 @@ class TickCleaning:
         bounds = rs.series_bounds_wide(b).withColumn("ticker", ticker_from_path(F.col("src_path")))
         return grid_ops.pad_session(bounds, o.open_time, o.close_time, o.step_seconds)
 
-    def filled(self) -> DataFrame:
+    def filled(self, buckets: DataFrame | None = None) -> DataFrame:
         o = self.opt
-        return grid_ops.filled_grid(self.buckets(), o.open_time, o.close_time, o.step_seconds)
+        return grid_ops.filled_grid(self.buckets() if buckets is None else buckets, o.open_time, o.close_time, o.step_seconds)
 
-    def keyed_snapshots(self) -> DataFrame:
+    def keyed_snapshots(self, buckets: DataFrame | None = None) -> DataFrame:
         """Snapshots keyed by delivery and label, with the ticker."""
-        return grid_ops.back_filled(self.filled())
+        return grid_ops.back_filled(self.filled(buckets))
 
     def keyed_bars(self, width_seconds: int = 60, snapshots: DataFrame | None = None) -> DataFrame:
         snaps = self.keyed_snapshots() if snapshots is None else snapshots

@@ -5,12 +5,20 @@ and, inside each date, written sorted by ticker and time so that Parquet min/max
 statistics let a ticker lookup skip row groups. Writes rebalance on date, so each day lands in
 few files, and adaptive execution splits a very large day instead of one task
 writing it.
+
+tick_data has no key that would show a row to be stored already. It is therefore
+appended in loads: a load's rows go to a folder of their own, and one file in the
+table of loads, written last, makes them part of the table. A load that stopped
+before is never seen, and the paths logged with each load tell which files are in.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticksmith.schemas import LANDED_NAME, PARTITIONED_BY_DATE, PRIMARY_KEYS, TABLES
 
@@ -20,6 +28,11 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES[table].fields])
 
 
+#: Tables appended in loads, and what is logged of each: its name, the micro-batch it came from, its files.
+IN_LOADS = {"tick_data"}
+LOADS = "load string, stream string, batch long, src_path string"
+
+
 class TickStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -28,31 +41,64 @@ class TickStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _loads_path(self, table: str) -> str:
+        return f"{self.root}/_loads/{table}"
+
     def write(self, df: DataFrame, table: str, mode: str = "append") -> None:
+        if table in IN_LOADS and mode == "append":
+            self.append_load(df, table)
+        else:
+            self._write(df, table, self.path(table), mode)
+
+    def _write(self, df: DataFrame, table: str, path: str, mode: str) -> None:
         df = conform(df, table)
-        w = df
         if table in PARTITIONED_BY_DATE:
-            w = df.hint("rebalance", "date").sortWithinPartitions("date", "ticker", "time")
-            w.write.mode(mode).partitionBy("date").parquet(self.path(table))
+            df = df.hint("rebalance", "date").sortWithinPartitions("date", "ticker", "time")
+            df.write.mode(mode).partitionBy("date").parquet(path)
         else:
-            w.write.mode(mode).parquet(self.path(table))
+            df.write.mode(mode).parquet(path)
+
+    def append_load(self, df: DataFrame, table: str, paths: DataFrame | None = None, stream: str | None = None, batch: int | None = None) -> str:
+        """Append ``df`` as one load, with the ``src_path`` of the files it holds; returns its name."""
+        load = f"l{uuid.uuid4().hex}"
+        self._write(df, table, f"{self.path(table)}/load={load}", "errorifexists")
+        self._commit(table, load, paths, stream, batch)
+        return load
+
+    def _commit(self, table: str, load: str, paths: DataFrame | None, stream: str | None, batch: int | None) -> None:
+        """Log the load in a single file, so that it is there whole or not at all."""
+        log = self.spark.createDataFrame([(load, stream, batch, None)], LOADS)
+        if paths is not None:
+            log = log.unionByName(paths.select("src_path").distinct().withColumns({"load": F.lit(load), "stream": F.lit(stream), "batch": F.lit(batch).cast("long")}))
+        log.coalesce(1).write.mode("append").parquet(self._loads_path(table))
+
+    def loads(self, table: str) -> DataFrame:
+        return self.spark.read.schema(LOADS).parquet(self._loads_path(table))
 
     def create(self, table: str) -> None:
         """Create (or replace) an empty table with its declared layout."""
-        empty = self.spark.createDataFrame([], TABLES[table])
-        self.write(empty, table, mode="overwrite")
+        self._lay_out(table, "overwrite")
 
     def open(self, table: str) -> None:
         """Create ``table`` empty unless it is there already."""
-        self.write(self.spark.createDataFrame([], TABLES[table]), table, mode="ignore")
+        self._lay_out(table, "ignore")
+
+    def _lay_out(self, table: str, mode: str) -> None:
+        self._write(self.spark.createDataFrame([], TABLES[table]), table, self.path(table), mode)
+        if table in IN_LOADS:
+            self.spark.createDataFrame([], LOADS).write.mode(mode).parquet(self._loads_path(table))
 
-    def read(self, table: str) -> DataFrame:
-        schema = TABLES[table]
+    def read(self, table: str, load: str | None = None) -> DataFrame:
+        """The whole table, or the rows of one load."""
+        schema, reader = TABLES[table], self.spark.read
         if table in PARTITIONED_BY_DATE:
-            df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
-        else:
-            df = self.spark.read.schema(schema).parquet(self.path(table))
-        return df.select(*schema.fieldNames())
+            reader = reader.option("basePath", self.path(table))
+        if table not in IN_LOADS:
+            return reader.schema(schema).parquet(self.path(table)).select(*schema.fieldNames())
+        stored = reader.schema(T.StructType([*schema.fields, T.StructField("load", T.StringType())])).parquet(self.path(table))
+        known = self.loads(table).select("load").distinct()
+        kept = stored.join(known, "load", "left_semi") if load is None else stored.where(F.col("load") == load)
+        return kept.select(*schema.fieldNames())
 
 
 def create_tables(spark: SparkSession, tables_dir: str, store_root: str) -> DataFrame:
