@@ -113,10 +113,6 @@ def quote_only_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return steps.quote_only_files(_raw(spark, tables_dir))
 
 
-def quarantine_tick_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return steps.quarantine_tick_lines(_raw(spark, tables_dir))
-
-
 def file_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return steps.file_profile(_raw(spark, tables_dir))
 

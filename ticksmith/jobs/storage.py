@@ -155,6 +155,43 @@ def sector_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.sector_returns(append_bars(spark, tables_dir), read_table(spark, tables_dir, "tickers"))
 
 
+def fill_orders(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """When and at what price every stored order would have been filled on its day.
+
+    ``store_root`` names a store that holds market_tick; without it, one is loaded first."""
+    store = TickStore(spark, store_root) if store_root else _loaded_snapshots(spark, tables_dir)
+    return market.fill_orders(read_table(spark, tables_dir, "trades"), store.read("market_tick"))
+
+
+SESSION_COLUMNS = ["pos", "ticker", "date", "time", "price", "volume", "ask", "ask_size", "bid", "bid_size"]
+
+
+def stored_session(spark: SparkSession, store_root: str, table: str, ticker: str, date: str) -> DataFrame:
+    """One ticker's session on one date, in time order, from a table of an existing store:
+    market_tick, ohlc, tick_data or trades."""
+    return lookups.session_rows(TickStore(spark, store_root).read(table), ticker, date)
+
+
+def order_sessions(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """The session snapshots of every ticker and date that orders were placed on.
+
+    ``store_root`` names a store that holds market_tick; without it, one is loaded first."""
+    store = TickStore(spark, store_root) if store_root else _loaded_snapshots(spark, tables_dir)
+    return lookups.sessions_of(store.read("market_tick"), read_table(spark, tables_dir, "trades")).select(*SESSION_COLUMNS)
+
+
+def missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of trading dates on which a ticker has no stored ticks."""
+    return lookups.missing_days(_stored_tick_data(spark, tables_dir))
+
+
+def quarantine_tick_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the lines that cleaning drops, each with its reason, to a table of their own."""
+    path = new_run_dir(spark, "quarantine")
+    steps.quarantine_tick_lines(read_ticks(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def check_snapshot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loading.check_snapshot_keys(read_ticks(spark, tables_dir))
 

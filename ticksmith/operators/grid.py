@@ -82,15 +82,16 @@ def _on_grid(x: F.Column) -> F.Column:
 BOUND_COLUMNS = ["lo_last", "hi_last", "lo_ask", "hi_ask", "lo_bid", "hi_bid", "grid_start", "grid_end"]
 
 
-def filled_grid(
+def grid_spans(
     buckets: DataFrame,
     open_time: str = SESSION_OPEN,
     close_time: str = SESSION_CLOSE,
     step_seconds: int = SNAPSHOT_STEP_SECONDS,
 ) -> DataFrame:
-    """Grid rows of every delivery with trades, with ``ticker``, the side ranges,
-    and per value column ``c``: ``ff_c`` (last non-null at or before the label) and
-    ``bf_c`` (first non-null of the delivery, for leading gaps).
+    """The bucket rows of every delivery with trades, with the side ranges, ``labels``
+    (the grid labels up to the next bucket, over which values stay the same) and per value
+    column ``c``: ``ff_c`` (last non-null at or before the label) and ``bf_c`` (first
+    non-null of the delivery, for leading gaps).
 
     Everything is computed on the sparse bucket rows, in one window pass per
     delivery: side ranges, the padded trade grid, both fills, and the next
@@ -130,9 +131,20 @@ def filled_grid(
     span = grid(start, end, step_seconds)
     labels = F.when(end >= start, F.when(F.col("has_hole"), F.filter(span, _on_grid)).otherwise(span))
 
+    return w.withColumn("labels", labels)
+
+
+def filled_grid(
+    buckets: DataFrame,
+    open_time: str = SESSION_OPEN,
+    close_time: str = SESSION_CLOSE,
+    step_seconds: int = SNAPSHOT_STEP_SECONDS,
+) -> DataFrame:
+    """The rows of ``grid_spans``, one for each grid label, with ``ticker``."""
+    w = grid_spans(buckets, open_time, close_time, step_seconds)
     exploded = w.select(
         *DELIVERY, ticker_from_path(F.col("src_path")).alias("ticker"), "label", *BOUND_COLUMNS, *[f"{p}_{c}" for c in VALUE_COLUMNS for p in ("ff", "bf")],
-        F.explode(labels).alias("_g"),
+        F.explode("labels").alias("_g"),
     )
     before_first = F.col("_g") < F.col("label")
     out = [*DELIVERY, "ticker", F.col("_g").alias("label"), *BOUND_COLUMNS]

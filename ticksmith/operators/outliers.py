@@ -1,7 +1,8 @@
 """Price outlier filters.
 
-``replace_jumps`` is two chained projections of ``lead`` over each delivery's
-snapshot grid. ``suppress_spikes`` is a recurrence (each decision uses the
+``replace_jumps`` is two chained projections of ``lead`` over a series;
+``replace_jumps_in_spans`` does the same to the stretches of equal values that a
+delivery's snapshot grid is made of. ``suppress_spikes`` is a recurrence (each decision uses the
 previous *corrected* price), so ``lag`` cannot express it. A file's lines are cut
 into blocks, and each block into runs of prices that follow each other closely.
 Only the runs, a few for every thousand lines, are gone through in file order; the
@@ -46,6 +47,37 @@ def replace_jumps(
     return out
 
 
+def replace_jumps_in_spans(
+    spans: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    columns: Sequence[str] = ("price", "ask", "bid"),
+    up: float = JUMP_UP,
+    down: float = JUMP_DOWN,
+) -> DataFrame:
+    """``replace_jumps`` on rows that each stand for all of their ``labels``; returns a row per label.
+
+    Inside a span the next value is the same one, so only its last two labels can change. They
+    are worked out from the spans that follow, and the rows of the grid are neither sorted nor
+    shuffled."""
+    w = Window.partitionBy(*keys).orderBy(order)
+    next_is_longer = F.lead(F.size("labels") > 1).over(w)
+    out = spans
+    for c in columns:
+        nxt = F.lead(c).over(w)
+        out = out.withColumn(f"_next_{c}", nxt).withColumn(f"_end_{c}", F.when(nxt > F.col(c) * F.lit(float(up)), nxt).otherwise(F.col(c)))
+    ends = []
+    for c in columns:
+        own, end = F.col(c), F.col(f"_end_{c}")
+        following = F.when(next_is_longer, F.col(f"_next_{c}")).otherwise(F.lead(end).over(w))
+        ends.append(F.when(following < end * F.lit(float(down)), following).otherwise(end).alias(f"_last_{c}"))
+        ends.append(F.when(end < own * F.lit(float(down)), end).otherwise(own).alias(f"_before_{c}"))
+    rows = out.select(*spans.columns, *ends).select(*[c for c in spans.columns if c not in ("labels", order)], F.size("labels").alias("_n"), *[f"{e}_{c}" for c in columns for e in ("_last", "_before")], F.posexplode("labels").alias("_at", order))
+    left = F.col("_n") - F.col("_at")
+    found = {c: F.when(left == 1, F.col(f"_last_{c}")).when(left == 2, F.col(f"_before_{c}")).otherwise(F.col(c)).alias(c) for c in columns}
+    return rows.select(*[found.get(c, F.col(c)) for c in spans.columns if c != "labels"])
+
+
 def _in_band(price: Column, around: Column, cutoff: float) -> Column:
     return (price <= around * F.lit(1.0 + float(cutoff))) & (price >= around * F.lit(1.0 - float(cutoff)))
 

@@ -88,6 +88,14 @@ class TickCleaning:
         """Snapshots keyed by delivery and label, with the ticker."""
         return grid_ops.back_filled(self.filled(buckets))
 
+    def without_jumps(self) -> DataFrame:
+        """``keyed_snapshots`` after one-step price, ask and bid jumps are replaced."""
+        o = self.opt
+        spans = grid_ops.grid_spans(self.buckets(), o.open_time, o.close_time, o.step_seconds)
+        values = [F.coalesce(f"ff_{c}", f"bf_{c}").alias(c) for c in rs.VALUE_COLUMNS]
+        known = spans.select(*tk.DELIVERY, ticker_from_path(F.col("src_path")).alias("ticker"), "label", *values, "labels")
+        return outliers.replace_jumps_in_spans(known, tk.DELIVERY, "label")
+
     def keyed_bars(self, width_seconds: int = 60, snapshots: DataFrame | None = None) -> DataFrame:
         snaps = self.keyed_snapshots() if snapshots is None else snapshots
         return bar_ops.ohlc(snaps, [*tk.DELIVERY, "ticker"], width_seconds)

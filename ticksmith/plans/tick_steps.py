@@ -215,8 +215,7 @@ def ohlc_bars(raw: DataFrame, width_seconds: int = 60) -> DataFrame:
 
 
 def replace_jumps_keyed(raw: DataFrame) -> DataFrame:
-    snaps = earliest(raw).keyed_snapshots()
-    return outliers.replace_jumps(snaps, tk.DELIVERY, "label")
+    return earliest(raw).without_jumps()
 
 
 def replace_jumps(raw: DataFrame) -> DataFrame:
