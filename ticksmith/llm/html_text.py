@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,12 +21,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Comments, elements without text, and tags. Outside quotes, a tag ends before the next one begins,
+#: so that tags that are never closed are passed quickly.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg)\b[^<>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<(/?)([a-z][a-z0-9:-]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\"<>])*+)>|<[!?][^<>]*+>",
     re.I | re.S,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 #: White space of HTML; no-break spaces count too.
 _SPACE = re.compile(r"\s+")
 
@@ -42,6 +45,11 @@ FRAME_NAMES = re.compile(
     r"|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+#: Whole class names that mark the same beyond doubt, inside an article too.
+FRAME_CLASSES = frozenset(
+    "ad ads advert advertisement breadcrumbs comment comments comment-list cookie-banner newsletter-signup pagination replies share-buttons sidebar sponsored".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Copies that wait for another page of their host are given out in runs of so many.
 HELD_ROWS = 1000
 
@@ -52,10 +60,32 @@ class Line(NamedTuple):
     article: bool
 
 
+class Open(NamedTuple):
+    """An open element: whether it is surely or likely (by its names) no article text, and whether it is in an article."""
+
+    name: str
+    frame: bool
+    likely: bool
+    article: bool
+
+
+def opened(name: str, attributes: str, outer: Open) -> Open:
+    """What an element means. Loose names count only outside articles, and never for headings:
+    a section about social impact may well be called so. An article in a likely frame is none."""
+    names = [(m[0].lower(), m[1].strip("\"'")) for m in _NAMES.findall(attributes)] if attributes else []
+    article = outer.article or name in ("article", "main")
+    frame = outer.frame or name in FRAME or (name == "header" and not article)
+    frame = frame or any(kind == "class" and not FRAME_CLASSES.isdisjoint(value.lower().split()) for kind, value in names)
+    loose = not article and name not in ("body", "html") and name not in HEADINGS
+    likely = not article and (outer.likely or (loose and any(FRAME_NAMES.search(value) for _, value in names)))
+    return Open(name, frame, likely, article)
+
+
 def page_lines(page: str | None) -> list[Line]:
     """The visible text of a page, a line per block, in page order."""
     lines: list[Line] = []
-    open_: list[tuple[str, bool, bool]] = [("", False, False)]
+    open_ = [Open("", False, False, False)]
+    depth: Counter[str] = Counter()
     held: list[str] = []
     source, at = page or "", 0
 
@@ -63,7 +93,14 @@ def page_lines(page: str | None) -> list[Line]:
         text = _SPACE.sub(" ", html.unescape("".join(held))).strip()
         held.clear()
         if text:
-            lines.append(Line(text, *open_[-1][1:]))
+            lines.append(Line(text, open_[-1].frame or open_[-1].likely, open_[-1].article))
+
+    def close(name: str) -> None:
+        while depth[name]:
+            last = open_.pop().name
+            depth[last] -= 1
+            if last == name:
+                break
 
     for tag in _MARKUP.finditer(source):
         held.append(source[at : tag.start()])
@@ -76,18 +113,12 @@ def page_lines(page: str | None) -> list[Line]:
         if name in BLOCKS:
             flush()
         if tag[2]:
-            for i in range(len(open_) - 1, 0, -1):
-                if open_[i][0] == name:
-                    del open_[i:]
-                    break
+            close(name)
         elif name not in VOID and not tag[4].endswith("/"):
-            if name == "p" and open_[-1][0] == "p":
-                open_.pop()
-            _, frame, article = open_[-1]
-            article = article or name in ("article", "main")
-            names = " ".join(m.strip("\"'") for m in _NAMES.findall(tag[4])) if tag[4] else ""
-            frame = frame or name in FRAME or (name == "header" and not article) or (name not in ("body", "html", "article", "main") and bool(FRAME_NAMES.search(names)))
-            open_.append((name, frame, article))
+            if name == "p" and open_[-1].name == "p":
+                close("p")
+            open_.append(opened(name, tag[4], open_[-1]))
+            depth[name] += 1
     held.append(source[at:])
     flush()
     return lines

@@ -6,7 +6,8 @@ one slot after another with the released block that is due earliest meets every
 so at any time each source is less than one block away from its exact share.
 
 The schedule is laid out block by block from the exact weights, never from the rows: it needs
-only each source's number of blocks. It is stored as a table of the run, and every row
+only each source's number of blocks. Blocks grow with the corpus, so that laying out the schedule
+takes the same time however large the corpus is. It is stored as a table of the run, and every row
 finds the slot of its block by a join.
 """
 
@@ -28,6 +29,8 @@ from ticksmith.llm.sharding import stratum_key
 from ticksmith.session import new_run_dir
 
 BLOCK_BYTES = 1 << 16
+#: A larger corpus is cut into larger blocks, about so many.
+MOST_BLOCKS = 1 << 20
 #: Blocks of the schedule that are held and written at once.
 PLAN_ROWS = 1 << 19
 PLAN = pa.schema([("lane", pa.string()), *((name, pa.int64()) for name in ("block", "release", "deadline", "slot", "turn"))])
@@ -95,6 +98,7 @@ def mix(spark: SparkSession, rows: DataFrame, targets: dict[str, float], size: s
     )
     ordered = number_rows(named, ["lane"], hash_bucket(F.col("shuffled")), ["shuffled", "tie"], size="size")
     sizes = named.groupBy("lane").agg(F.sum("size").alias("size")).collect()
+    block_bytes = max(block_bytes, sum(r["size"] or 0 for r in sizes) // MOST_BLOCKS)
     blocks = {r["lane"]: (r["size"] or 0) // block_bytes + 1 for r in sizes}
     plan = _stored_schedule(spark, weights, blocks)
     cut = ordered.drop("position", "group_rows").withColumn("block", F.expr(f"size_before div {block_bytes}"))

@@ -1,10 +1,9 @@
 """Near-duplicate documents by an exact Jaccard join on word shingles.
 
-A document of n shingles can only reach similarity t with one that holds T of them, so the
-search is a T-occurrence problem over inverted lists, solved as DivideSkip does. The lists of
-a document's rarest shingles are short and are merged: any document that reaches T is in one
-of them. The lists of its frequent shingles are long and are never merged: what the short
-lists found is looked up there by binary search, and stays if it reaches T.
+A document of n shingles can only reach similarity t with one that holds T of them. Of two such
+documents, one of the few rarest shingles of either is always shared, so only the short inverted
+lists of rare shingles are built and gone through. Frequent shingles have no lists: what the short
+ones found is checked on the texts themselves.
 
 1. A first pass over the texts keeps each document's shingle count, a fingerprint of its set,
    a parity bitmap of the set, and the counts of all shingles in a table of fixed size.

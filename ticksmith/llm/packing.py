@@ -89,13 +89,14 @@ def tokenize(docs: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS, end:
                     rows, held = [], 0
             yield _frame(rows)
 
-    return docs.select("doc_id", "text").mapInPandas(pieces, "doc_id long, piece int, start long, length long, ids binary")
+    # Ids travel as text: beside a null, pandas would round whole numbers.
+    named = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    found = named.mapInPandas(pieces, "doc_id string, piece int, start long, length long, ids binary")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
-    out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
-    out["doc_id"] = out["doc_id"].astype("Int64")
-    return out
+    return pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
 
 
 class OpenSequences:
@@ -160,9 +161,9 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int = SEQUENCE_TOKENS
         sequence, offset = best_fit(group["length"].to_numpy(), capacity)
         return group.assign(sequence_id=sequence + (key[0] << 32), offset=offset).drop(columns="block")
 
-    dealt = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(blocks)))
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    return dealt.groupBy("block").applyInPandas(fill, schema)
+    dealt = pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(blocks))).withColumn("doc_id", F.col("doc_id").cast("string"))
+    schema = "doc_id string, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+    return dealt.groupBy("block").applyInPandas(fill, schema).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

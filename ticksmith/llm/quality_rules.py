@@ -145,7 +145,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> F
     """
     drawn = labels.where("quality is not null").select(F.col("doc_id").alias("labelled"), "quality")
     drawn = drawn.orderBy(F.xxhash64("labelled"), "labelled").limit(sample_rows)
-    found = docs.join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled")).select("quality", rule_counts("text").alias("c"))
+    texts = docs.select("doc_id", "text")
+    found = texts.join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled")).select("quality", rule_counts("text").alias("c"))
     sample = found.select("quality", *[f"c.{c}" for c in COUNTS]).toPandas()
     counts, good = sample[COUNTS].to_numpy(np.int64), sample["quality"].to_numpy() == 1
     passed = ~base_failed(counts) if len(counts) else good

@@ -66,7 +66,7 @@ def related_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | Non
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document; a third of the labels, drawn by doc_id, is never learnt from."""
     docs = read_table(spark, tables_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     model = toxicity.fit(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     scored = docs.select(
         "doc_id", held_out.alias("held_out"), toxicity.toxicity_score("text", model).alias("score"), toxicity.language_threshold("lang", model).alias("lang_threshold")

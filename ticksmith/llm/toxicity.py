@@ -146,7 +146,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> C
     known = labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("labelled"), "toxic")
     drawn = [known.where(F.col("toxic") == x).orderBy(F.xxhash64("labelled"), "labelled").limit(sample_rows) for x in (0, 1)]
     both = drawn[0].unionAll(drawn[1])
-    found = docs.join(F.broadcast(both), F.col("doc_id") == F.col("labelled")).where(F.char_length("text") <= SAMPLE_CHARS)
+    texts = docs.select("doc_id", "text", "lang")
+    found = texts.join(F.broadcast(both), F.col("doc_id") == F.col("labelled")).where(F.char_length("text") <= SAMPLE_CHARS)
     sample = found.select("labelled", "toxic", "text", "lang").toPandas().sort_values(["labelled", "text"], ignore_index=True)
     toxic = sample["toxic"].to_numpy() == 1
     if toxic.all() or not toxic.any():
