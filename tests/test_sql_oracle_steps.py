@@ -6,7 +6,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from ticksmith.jobs import cleaning, integrity, integrity_sql, orders
+from ticksmith.jobs import cleaning, integrity, integrity_sql, orders, storage
 from ticksmith.plans import market_sql, orders_sql, tick_steps_sql
 from tests.conftest import data_dir
 
@@ -20,7 +20,7 @@ CASES = [
     ("shifted_files", cleaning.shifted_files, tick_steps_sql.SHIFTED_FILES_SQL),
     ("split_sides", cleaning.split_sides, tick_steps_sql.SPLIT_SIDES_SQL),
     ("cumulative_size", cleaning.cumulative_size, tick_steps_sql.CUMULATIVE_SIZE_SQL),
-    ("quarantine_tick_lines", cleaning.quarantine_tick_lines, tick_steps_sql.QUARANTINE_TICK_LINES_SQL),
+    ("quarantine_tick_lines", storage.quarantine_tick_lines, tick_steps_sql.QUARANTINE_TICK_LINES_SQL),
     ("skip_tradeless_files", cleaning.skip_tradeless_files, tick_steps_sql.SKIP_TRADELESS_FILES_SQL),
     ("quote_only_files", cleaning.quote_only_files, tick_steps_sql.QUOTE_ONLY_FILES_SQL),
     ("file_profile", cleaning.file_profile, tick_steps_sql.FILE_PROFILE_SQL),
