@@ -166,6 +166,31 @@ def test_similar_documents_equal_all_pairs(spark, monkeypatch, width, percent, b
     assert got == {i: (len(sets[i]), root, root == i) for i, root in enumerate(groups_of(len(texts), linked))}
 
 
+def test_repeated_rows_and_near_misses_stay_few_pairs(spark, monkeypatch):
+    """Made-up texts: copies of one page under a null id, and many pages just above or below the threshold."""
+    pairs = []
+    exact = ngram_join.exact_links
+    monkeypatch.setattr(ngram_join, "exact_links", lambda links, *rest: pairs.append(links.count()) or exact(links, *rest))
+    rng = random.Random(2)
+    page = [f"w{i}" for i in range(200)]
+    copies = [(None, " ".join(page)), (None, " ".join([*page, "x"]))] * 100
+    got = ngram_join.similar_documents(spark, spark.createDataFrame(copies, "doc_id long, text string")).collect()
+    assert len(got) == 200 and len({r.component_id for r in got}) == 1 and sum(pairs) == 1
+    pairs.clear()
+    texts = []
+    for _ in range(400):
+        words = list(page)
+        for at in rng.sample(range(200), rng.choice([1, 2, 4])):
+            words[at] = f"n{rng.randrange(1000)}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [set(s.tolist()) for s in ngram_join.shingle_sets(texts, 5)]
+    linked = [[100 * len(a & b) >= 80 * len(a | b) for b in sets] for a in sets]
+    got = {r.at_id: r.component_id for r in ngram_join.similar_documents(spark, docs).collect()}
+    assert got == dict(enumerate(groups_of(400, linked)))
+    assert sum(pairs) < 20 * 400
+
+
 def test_similar_documents_on_odd_rows(spark, documents, nothing):
     got = ngram_join.similar_documents(spark, documents).collect()
     assert len(got) == documents.count() and {r.component_id for r in got if r.at_id in (14, 15)} == {14}

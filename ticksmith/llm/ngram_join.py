@@ -12,8 +12,9 @@ ones found is checked on the texts themselves.
    bounded size. The bits in which two bitmaps differ are never more than the shingles in
    which the sets differ, so most false candidates end here. Of the rest, a block passes on a
    spanning forest, not all pairs.
-3. The passed links are checked exactly on the texts. Where one fails, its lists are gone
-   through again for all pairs between parts that are still apart, so no link is lost.
+3. The passed links are checked exactly on the texts. Where one fails and its ends stay apart,
+   its lists are gone through again: first for the nearest pairs between any two parts, which
+   mostly join them, then for all pairs between those that are still apart. No link is lost.
 4. The links' connected components are the groups.
 """
 
@@ -37,6 +38,8 @@ COUNT_BUCKETS, SLICE = 1 << 20, 1 << 12
 #: Members of a list that one step compares.
 BLOCK = 1024
 LEAST_BITS = 256
+#: Pairs of a list that are tried between two parts before all of them are.
+NEAREST_PAIRS = 8
 
 
 def shingle_sets(texts: list[str | None], width: int) -> Iterator[np.ndarray]:
@@ -150,24 +153,36 @@ def _forest(bits: np.ndarray, n: np.ndarray, percent: int) -> Iterator[tuple[int
             yield int(parent[at]), at
 
 
-def _all_apart(bits: np.ndarray, n: np.ndarray, part: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """All pairs of different parts that may reach ``percent``."""
+def _between_parts(bits: np.ndarray, n: np.ndarray, part: np.ndarray, percent: int, most: int | None) -> Iterator[tuple[int, int]]:
+    """Pairs of different parts that may reach ``percent``: the ``most`` nearest of any two parts, or all."""
+    found = []
     for at in range(len(n) - 1):
         apart = np.bitwise_count(bits[at + 1 :] ^ bits[at]).sum(1, dtype=np.int64)
         near = (apart <= (100 - percent) * (n[at + 1 :] + n[at]) // (100 + percent)) & (part[at + 1 :] != part[at])
-        for other in np.flatnonzero(near):
-            yield at, at + 1 + int(other)
-
-
-def candidate_links(lists: DataFrame, percent: int, every: bool = False) -> DataFrame:
-    """Links (a, b) that may hold in lists (shingle, class, i, j, print, n, bits, part)."""
+        others = np.flatnonzero(near)
+        found.append(np.stack([np.full(len(others), at), at + 1 + others, apart[others]]))
+    a, b, apart = np.concatenate(found, axis=1)
+    if most is not None and len(a):
+        ends = np.sort(np.stack([part[a], part[b]]), axis=0)
+        order = np.lexsort((b, a, apart, ends[1], ends[0]))
+        new = np.append(True, (np.diff(ends[:, order]) != 0).any(0))
+        place = np.arange(len(order)) - np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+        a, b = a[order[place < most]], b[order[place < most]]
+    yield from zip(a.tolist(), b.tolist(), strict=True)
+
+
+def candidate_links(lists: DataFrame, percent: int, between: bool = False, most: int | None = None) -> DataFrame:
+    """Links (a, b) that may hold in lists (shingle, class, i, j, print, n, bits, part).
+
+    They are a spanning forest of each list or, with ``between``, pairs of different parts.
+    """
     key = ["shingle", "class", "i", "j"]
 
     def links(group: pd.DataFrame) -> list[tuple[int, int]]:
         size = int(group["class"].iloc[0])
         bits = np.stack([_folded(b, size) for b in group["bits"]])
         n, prints = group["n"].to_numpy(), group["print"].to_numpy()
-        found = _all_apart(bits, n, group["part"].to_numpy(), percent) if every else _forest(bits, n, percent)
+        found = _between_parts(bits, n, group["part"].to_numpy(), percent, most) if between else _forest(bits, n, percent)
         return [(int(prints[a]), int(prints[b])) for a, b in found]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -235,24 +250,28 @@ def similar_documents(spark: SparkSession, docs: DataFrame, width: int = 5, perc
     described = heads.select("print", "n", "bits")
     links = stored(candidate_links(lists.join(described, "print").withColumn("part", F.col("print")), percent), "links")
 
-    def checked(pairs: DataFrame, name: str) -> DataFrame:
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("print")).distinct()
-        at = heads.join(ends, "print").select("print", "at_id", "at_text")
-        texts = docs.select(*document_key(), "text").join(at.hint("shuffle_hash"), ["at_id", "at_text"]).select("print", "text")
-        return stored(exact_links(pairs, stored(texts, f"texts-{name}"), width, percent), f"checked-{name}")
-
-    first = checked(links, "first")
-    held = first.where("holds").select("a", "b")
-    roots = components(spark, held)
-    failed = first.where("not holds")
-    if failed.limit(1).count():
-        part = F.coalesce("root", F.col("print")).alias("part")
-        doubtful = failed.select(F.explode(F.array("a", "b")).alias("print")).distinct()
+    # Every document that may link with another is an end of a first link, so these texts serve all checks.
+    ends = links.select(F.explode(F.array("a", "b")).alias("print")).distinct()
+    at = heads.join(ends, "print").select("print", "at_id", "at_text")
+    found = docs.select(*document_key(), "text").join(at.hint("shuffle_hash"), ["at_id", "at_text"])
+    texts = stored(found.dropDuplicates(["at_id", "at_text"]).select("print", "text"), "texts")
+
+    tried = stored(exact_links(links, texts, width, percent), "checked")
+    roots = components(spark, tried.where("holds").select("a", "b"))
+    for most in (NEAREST_PAIRS, None):
+        parts = roots.select("node", "root")
+        ends = [parts.select(F.col("node").alias(c), F.col("root").alias(f"part_{c}")) for c in ("a", "b")]
+        failed = tried.where("not holds").join(ends[0], "a", "left").join(ends[1], "b", "left")
+        apart = stored(failed.where("coalesce(part_a, a) != coalesce(part_b, b)").select("a", "b"), f"apart-{most}")
+        if apart.isEmpty():
+            break
+        doubtful = apart.select(F.explode(F.array("a", "b")).alias("print")).distinct()
         again = lists.join(lists.join(doubtful, "print").select("shingle", "class", "i", "j").distinct(), ["shingle", "class", "i", "j"])
-        parted = again.join(described, "print").join(roots, F.col("print") == F.col("node"), "left").select(*again.columns, "n", "bits", part)
-        rest = candidate_links(parted, percent, every=True).join(first.select("a", "b"), ["a", "b"], "left_anti")
-        more = checked(stored(rest, "rest"), "rest").where("holds").select("a", "b")
-        roots = components(spark, held.unionAll(more))
+        part = F.coalesce("root", F.col("print")).alias("part")
+        parted = again.join(described, "print").join(parts, F.col("print") == F.col("node"), "left").select(*again.columns, "n", "bits", part)
+        more = stored(candidate_links(parted, percent, True, most).join(tried.select("a", "b"), ["a", "b"], "left_anti"), f"links-{most}")
+        tried = tried.unionAll(stored(exact_links(more, texts, width, percent), f"checked-{most}"))
+        roots = components(spark, tried.where("holds").select("a", "b"))
     group = F.coalesce("root", F.col("print"))
     rooted = heads.join(roots, F.col("print") == F.col("node"), "left").select("print", F.struct("at_id", "at_text").alias("own"), group.alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("own").alias("smallest"))
