@@ -73,3 +73,40 @@ def test_jumps_in_spans_equal_jumps_in_rows(spark, small_dir):
     plain = replace_jumps(TickCleaning(shaken).keyed_snapshots(), keys, "label")
     got = steps.replace_jumps_keyed(shaken).select(*plain.columns)
     assert plain.exceptAll(got).count() == 0 and got.exceptAll(plain).count() == 0
+
+
+def test_portfolio_history_equals_a_plain_replay(spark):
+    rng = random.Random(9)
+    dates = [f"2023-01-{d:02d}" for d in (2, 3, 4, 9)]
+    ticks = [(t, d, clock(34200 + 10 * i), None if i == 5 else float(rng.randrange(90, 110))) for t in ("AAA", "BBB") for d in dates for i in range(6) if (t, d) != ("BBB", dates[2])]
+    orders = [(i, rng.choice([1, 2, 3, None, 9]), rng.choice(["AAA", "BBB", "CCC"]), rng.choice([*dates, "2023-01-05"]), clock(34190 + rng.randrange(80)), rng.choice([5, -3, None])) for i in range(120)]
+    strategies, portfolios = {1: 1, 2: 1, 3: 2}, {1: 1000.0, 2: 500.0, 3: 7.0, 4: None}
+
+    def last(ticker, until):
+        return max(((d, at, p) for t, d, at, p in ticks if t == ticker and (d, at) <= until and p is not None), default=(None, None, None))[2]
+
+    def in_force(ticker, date, time):
+        return max(((at, p) for t, d, at, p in ticks if (t, d) == (ticker, date) and at <= time), key=lambda x: x[0], default=(None, None))[1]
+
+    expected = {}
+    for portfolio, start in portfolios.items():
+        high = None
+        for day in dates:
+            value = start
+            for _, strategy, ticker, date, time, size in orders:
+                bought = in_force(ticker, date, time)
+                if start is not None and strategies.get(strategy) == portfolio and date <= day and size is not None and bought is not None:
+                    value += size * (last(ticker, (day, "99")) - bought)
+            high = value if high is None else max(high, value)
+            expected[portfolio, day] = (value, high)
+    snapshots = spark.createDataFrame([(*t, None, None) for t in ticks], "ticker string, date string, time string, price double, ask double, bid double")
+    tables = [
+        spark.createDataFrame(orders, "trade_id long, algorithm_id long, ticker string, date string, time string, size long"),
+        spark.createDataFrame(list(strategies.items()), "algorithm_id long, portfolio_id long"),
+        spark.createDataFrame(list(portfolios.items()), "portfolio_id long, starting_value double"),
+    ]
+    got = {(r.portfolio_id, r.date): (r.value, r.high) for r in market.portfolio_history(*tables, snapshots).collect()}
+    assert got == expected
+    newest = {r.portfolio_id: r.current_value for r in market.revalued(*tables, snapshots)[1].collect()}
+    assert newest == {p: got[p, dates[-1]][0] for p in portfolios}
+    assert market.portfolio_history(*tables, snapshots.limit(0)).count() == 0

@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticksmith.plans import loading, lookups, market
+from ticksmith.plans import catalog, loading, lookups, market
 from ticksmith.plans import store as store_mod
 from ticksmith.plans import tick_steps as steps
 from ticksmith.plans.orders import export_csv
 from ticksmith.plans.snapshots import SNAPSHOT_COLUMNS
 from ticksmith.plans.store import TickStore
+from ticksmith.schemas import LANDED_NAME
 from ticksmith.session import new_run_dir
 from ticksmith.sources.tables import read_table, read_ticks
 from ticksmith.sources.tick_csv import read_tick_csv
@@ -33,6 +34,15 @@ def create_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_mod.create_tables(spark, tables_dir, new_run_dir(spark, "store"))
 
 
+def load_store(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Fill a new catalog database with the reference and order tables; returns the rows it refused."""
+    folder = new_run_dir(spark, "orders")
+    database = database or folder.rsplit("/", 1)[-1].replace("-", "_")
+    catalog.create_database(spark, database, f"{folder}/tables")
+    landed = {table: read_table(spark, tables_dir, name) for table, name in LANDED_NAME.items()}
+    return catalog.load(spark, landed, database, folder)
+
+
 def store_tick_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "tick-data", "tick_data")
     loading.store_tick_data(read_ticks(spark, tables_dir), store)
@@ -150,6 +160,15 @@ def revalue_portfolios(spark: SparkSession, tables_dir: str, store_root: str | N
     return values.select("portfolio_id", "filled_orders", "unfilled_orders", "total_profit", "current_value")
 
 
+def portfolio_history(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Every portfolio's value at the end of each stored date, with its highest value so far.
+
+    ``store_root`` names a store that holds market_tick; without it, one is loaded first."""
+    store = TickStore(spark, store_root) if store_root else _loaded_snapshots(spark, tables_dir)
+    orders, algorithms, portfolios = (read_table(spark, tables_dir, t) for t in ("trades", "algorithms", "portfolios"))
+    return market.portfolio_history(orders, algorithms, portfolios, store.read("market_tick"))
+
+
 def sector_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean return of each sector between open and close on every date."""
     return market.sector_returns(append_bars(spark, tables_dir), read_table(spark, tables_dir, "tickers"))
