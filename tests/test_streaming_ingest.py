@@ -74,3 +74,18 @@ def test_a_batch_reads_only_the_stored_dates_it_touches(spark, small_dir, monkey
         loading.append_snapshots(raw, read_table(spark, small_dir, "tickers"), store)
     plan = seen[1]._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
+
+
+def test_thousands_of_folders_are_listed_by_few_tasks(spark, tmp_path):
+    """Each delivery has a folder of its own; a task for each would take far longer than reading them."""
+    for i in range(100):
+        folder = tmp_path / f"landing/arrived=20230102T1000{i:08d}/data/AAA"
+        folder.mkdir(parents=True)
+        (folder / "2023-01-02.csv").write_text(",times,type,value,size,condcode\n0,2023-01-02 10:00:00,TRADE,1.0,5,\n")
+    jobs = set(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    before, seen = spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism"), []
+    ingest.run_available(spark, f"{tmp_path}/landing", f"{tmp_path}/checkpoint", lambda batch, epoch: seen.append(batch.count()), f"{tmp_path}/archive")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in set(tracker.getJobIdsForGroup(None)) - jobs for s in tracker.getJobInfo(j).stageIds]
+    assert seen == [100] and max(s.numTasks for s in stages if s) <= max(4 * spark.sparkContext.defaultParallelism, 64)
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == before
