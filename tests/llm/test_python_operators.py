@@ -74,6 +74,19 @@ def test_toxicity_on_held_out_texts(spark, nothing):
     assert toxicity.fit(nothing, nothing.select("doc_id", F.lit(1).alias("toxic"))) is None
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """One made-up word tells each toxic text, and most of them are long or beyond the first rows."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("aeioulnrst", k=rng.randint(2, 7)))
+    texts = [" ".join(word() for _ in range(6000 if i % 8 == 0 else 30)) + (" grumk" if i % 4 == 0 else "") for i in range(240)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("lang", F.lit("en"))
+    labels = spark.range(240).select(F.col("id").alias("doc_id"), (F.col("id") % 4 == 0).cast("int").alias("toxic"))
+    model = toxicity.fit(docs, labels, part_rows=80)
+    counted = next(toxicity.count_buckets(iter([docs.join(labels, "doc_id").toPandas()])))
+    assert np.count_nonzero(model.known) == (counted["texts"] >= 3).sum()
+    assert ((model.scores(texts) >= model.thresholds["en"]) == (np.arange(240) % 4 == 0)).mean() > 0.95
+
+
 def test_rule_counts_equal_plain_ones(documents):
     texts = [r.text for r in documents.collect()] + ["a b c d e f g h " * 4, "# x\n# x\n\n\n<b> & |", "é è\tà\x1fb"]
     for text, got in zip(texts, quality_rules.count_all(texts), strict=True):
