@@ -256,6 +256,21 @@ def test_a_text_hashes_alike_beside_a_very_long_word():
     assert list(alone) == list(beside)
 
 
+@needs_tokenizer
+def test_sequences_follow_the_order_in_which_documents_are_stored(spark, tmp_path, monkeypatch):
+    import corpus_pipeline
+
+    monkeypatch.setattr(packing, "BLOCK_PIECES", 50)
+    rows = spark.range(600).select((F.col("id") * 7919 % 600).alias("doc_id"), F.repeat(F.lit("some words "), 200).alias("text"), F.col("id").alias("at"))
+    rows.repartitionByRange(5, "at").sortWithinPartitions("at").write.parquet(f"{tmp_path}/mixed")
+    stored = spark.read.parquet(f"{tmp_path}/mixed")
+    place = {r.doc_id: r["at"] for r in stored.collect()}
+    for docs in (stored.drop("at"), spark.createDataFrame(sorted(place.items(), key=lambda p: p[1]), "doc_id long, at long").withColumn("text", F.lit("one"))):
+        packed = corpus_pipeline.pack_sequences(spark, docs, "").orderBy("sequence_id").collect()
+        blocks = [place[r.doc_id] * 12 // 600 for r in packed if r.piece == 0]
+        assert len(blocks) == 600 and blocks == sorted(blocks)
+
+
 @needs_tokenizer
 def test_the_pipeline_keeps_clean_documents_and_copes_with_odd_ones(spark, tmp_path):
     import corpus_pipeline
