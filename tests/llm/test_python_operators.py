@@ -74,6 +74,18 @@ def test_toxicity_on_held_out_texts(spark, nothing):
     assert toxicity.fit(nothing, nothing.select("doc_id", F.lit(1).alias("toxic"))) is None
 
 
+def test_toxicity_shuffles_only_labelled_texts(spark, tmp_path):
+    """Few labels or many: texts without a label are dropped before the join, and labels are never sent whole to each task."""
+    spark.range(500).selectExpr("id doc_id", "concat('made-up text ', id) text", "'en' lang").write.parquet(f"{tmp_path}/docs")
+    spark.range(0, 500, 5).selectExpr("id labelled", "cast(id % 2 as int) toxic").write.parquet(f"{tmp_path}/labels")
+    docs, known = spark.read.parquet(f"{tmp_path}/docs"), spark.read.parquet(f"{tmp_path}/labels").where("toxic in (0, 1)")
+    with toxicity.only_labelled_shuffled(spark, 100):
+        joined = toxicity.labelled_texts(docs, known)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert {r["text"] for r in joined.collect()} == {f"made-up text {i}" for i in range(0, 500, 5)}
+    assert "might_contain" in plan and "Broadcast" not in plan
+
+
 def test_toxicity_learns_from_every_labelled_text(spark):
     """One made-up word tells each toxic text, and most of them are long or beyond the first rows."""
     rng = random.Random(5)
