@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.ticks_fixture import MAIN_FILE, raw_frame
 from ticksmith.plans import loading, lookups
 from ticksmith.plans import tick_steps as steps
+from ticksmith.plans.snapshots import CleaningOptions
 from ticksmith.plans.store import TickStore
 
 
@@ -33,6 +34,17 @@ def test_append_twice_keeps_one_copy(spark, tmp_path):
     assert store.read("market_tick").count() == 2341
 
 
+def test_only_earliest_deliveries_are_laid_out_when_asked(spark, tmp_path):
+    store = _store(spark, tmp_path, "ohlc")
+    first = raw_frame(spark, {"AAA": MAIN_FILE})
+    later = raw_frame(spark, {"AAA": MAIN_FILE[:2], "BBB": MAIN_FILE}, arrival=dt.datetime(2020, 4, 14, 8, 0, 0))
+    landed = first.unionByName(later)
+    chosen = loading.Deliveries(landed, store, CleaningOptions(which="earliest")).ranges
+    assert {(r.ticker, r.arrived_at.day) for r in chosen.collect()} == {("AAA", 13), ("BBB", 14)}
+    loading.store_files(landed, store, "ohlc")
+    assert sorted(store.read("ohlc").collect()) == sorted(steps.ohlc_bars(landed).select(*store.read("ohlc").columns).collect())
+
+
 def test_unlisted_ticker_is_rejected(spark, tmp_path):
     store = _store(spark, tmp_path, "market_tick")
     raw = raw_frame(spark, {"AAA": MAIN_FILE, "BBB": MAIN_FILE})

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -58,7 +58,7 @@ class Deliveries:
 
     def __init__(self, raw: DataFrame, store: TickStore, options: CleaningOptions | None = None):
         self.store = store
-        self.run = TickCleaning(raw, replace(options or CleaningOptions(), which="all"))
+        self.run = TickCleaning(raw, options or CleaningOptions(which="all"))
         self.buckets = _stage(self.run.buckets(), store, "buckets")
         step = self.run.opt.step_seconds
         ranges = [("grid_start", "grid_end"), ("lo_ask", "hi_ask"), ("lo_bid", "hi_bid")]
@@ -115,9 +115,8 @@ class Deliveries:
 
 def store_files(raw: DataFrame, store: TickStore, table: str) -> None:
     """Replace ``table`` (market_tick or ohlc) by the rows of each path's earliest delivery."""
-    first = raw.groupBy("src_path").agg(F.min("arrived_at").alias("arrived_at"))
-    landed = raw.join(first, tk.DELIVERY, "left_semi")
-    store.write(Deliveries(landed, store).rows(table), table, "overwrite", laid_out=True)
+    earliest = Deliveries(raw, store, CleaningOptions(which="earliest"))
+    store.write(earliest.rows(table), table, "overwrite", laid_out=True)
 
 
 def append_snapshots(raw: DataFrame, tickers: DataFrame, store: TickStore) -> DataFrame:
