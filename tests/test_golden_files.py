@@ -114,3 +114,8 @@ def test_intermediate_steps_agree_with_snapshots(golden):
     assert skipped == {"data/DDD/2020-04-13.csv"}
     shifted = {r.src_path for r in steps.shifted_files(raw).collect()}
     assert shifted == {"data/BBB/2020-04-13.csv", "data/FFF/2020-04-13.csv"}
+
+
+def test_quote_only_files_are_found_without_shuffling_lines(golden, capsys):
+    steps.quote_only_files(golden[0]).explain()
+    assert "REPARTITION_BY_COL" not in capsys.readouterr().out

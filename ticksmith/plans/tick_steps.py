@@ -129,13 +129,15 @@ def skip_tradeless_files(raw: DataFrame) -> DataFrame:
 
 
 def quote_only_files(raw: DataFrame) -> DataFrame:
-    lines = _valid_lines_of_earliest(raw)
-    per = lines.groupBy("src_path").agg(
-        F.first("ticker").alias("ticker"),
-        F.count(F.when(F.col("type").isin("ASK", "BID"), 1)).alias("quote_lines"),
-        F.count(F.when(F.col("type") == "TRADE", 1)).alias("_trades"),
+    """Files with quotes but no trade. Lines are counted as they are read, so only a row per delivery is shuffled."""
+    valid = parse_tick_time(F.col("times")).isNotNull() & F.col("line_no").isNotNull()
+    per = raw.groupBy(*tk.DELIVERY).agg(
+        F.count(F.when(F.col("type").isin("ASK", "BID") & valid, 1)).alias("quote_lines"),
+        F.count(F.when((F.col("type") == "TRADE") & valid, 1)).alias("trades"),
     )
-    return per.where((F.col("quote_lines") > 0) & (F.col("_trades") == 0)).drop("_trades")
+    first = per.groupBy("src_path").agg(F.min_by(F.struct("quote_lines", "trades"), "arrived_at").alias("first"))
+    found = first.where("first.quote_lines > 0 and first.trades = 0")
+    return found.select("src_path", ticker_from_path(F.col("src_path")).alias("ticker"), "first.quote_lines")
 
 
 def quarantine_tick_lines(raw: DataFrame) -> DataFrame:
