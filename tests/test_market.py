@@ -133,3 +133,9 @@ def test_align_and_fill_steps(spark):
     assert filled[dt.time(9, 31, 10)].ask == 100.0 and filled[dt.time(9, 30)].price is None
     changed = {r.label.time(): r.price for r in steps.backward_fill(raw).collect()}
     assert changed == {dt.time(9, 30): 101.0, dt.time(9, 30, 10): 101.0, dt.time(9, 30, 20): 101.0}
+
+
+def test_trade_quotes_shuffles_lines_once(spark, capsys):
+    market.trade_quotes(raw_frame(spark, {"AAA": MAIN_FILE})).explain()
+    dealt = [x for x in capsys.readouterr().out.splitlines() if "REPARTITION_BY_COL" in x and "arrived_at" in x]
+    assert len(dealt) == 1
