@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+from tests.ticks_fixture import EDGE_FILES, MAIN_FILE, raw_frame
+from ticksmith.operators import ticks as tk
 from ticksmith.operators.running import running_sum
+from ticksmith.plans.snapshots import TickCleaning
 
 
 def test_running_sum_across_blocks(spark):
@@ -25,3 +28,11 @@ def test_running_sum_across_blocks(spark):
             else:
                 acc += v
                 assert got[(f"s{s}", pos)] == acc
+
+
+def test_tasks_grow_with_the_lines(spark, monkeypatch):
+    raw = raw_frame(spark, {"AAA": MAIN_FILE, **EDGE_FILES})
+    monkeypatch.setattr(tk, "LINES_PER_TASK", 1)
+    assert raw.count() > spark.sparkContext.defaultParallelism
+    assert tk.staged_lines(raw).rdd.getNumPartitions() == raw.count()
+    assert TickCleaning(raw).stretches().rdd.getNumPartitions() == raw.count()

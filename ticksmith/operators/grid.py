@@ -76,6 +76,7 @@ def grid_stretches(
     close_time: str = SESSION_CLOSE,
     step_seconds: int = SNAPSHOT_STEP_SECONDS,
     near: str | None = None,
+    tasks: int = 1,
 ) -> DataFrame:
     """The grid of every delivery with trades, as stretches of labels over which no value changes.
 
@@ -87,11 +88,13 @@ def grid_stretches(
     hole between ranges are in no stretch. Rows for single labels are made from the stretches at the
     very end, and are never shuffled or sorted. ``near`` names a column that is the same throughout
     a delivery: deliveries close in it are then laid out next to each other, in its order.
+    Buckets are dealt to at least ``tasks`` tasks, which should grow with the lines.
     """
     # The grid is some 200 times larger than the buckets. Adaptive execution sizes
     # partitions by shuffled bytes and would pack the buckets into one task, so
-    # the partition count of this exchange is fixed to the session's setting.
-    parts = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # the partition count of this exchange is fixed: to the session's setting, and
+    # for more lines to what a task can sort in memory.
+    parts = max(tasks, int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     keys = [near, *DELIVERY] if near else DELIVERY
     b = buckets.repartitionByRange(parts, *keys) if near else buckets.repartition(parts, *keys)
     order = Window.partitionBy(*keys).orderBy("label")

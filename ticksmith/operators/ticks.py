@@ -8,7 +8,7 @@ aggregation and joined back, so no step needs a whole file in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticksmith.functions.paths import file_name_from_path, ticker_from_path
@@ -22,6 +22,9 @@ SIDE_OF_TYPE = {"TRADE": "last", "ASK": "ask", "BID": "bid"}
 
 CLOCK_SHIFT_HOURS = 1
 
+#: So many lines of a large table are dealt to one task.
+LINES_PER_TASK = 200_000
+
 
 def recode_type(type_col) -> F.Column:
     """TRADE -> last, ASK -> ask, BID -> bid; any other value, null included, unchanged."""
@@ -115,15 +118,24 @@ def _block(block_rows: int) -> F.Column:
     return F.expr(f"line_no div {int(block_rows)}")
 
 
-def staged_lines(raw: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def tasks_for(lines: int, spark: SparkSession) -> int:
+    """Into how many tasks to deal so many lines: one for each core, more once they would hold too many."""
+    return max(spark.sparkContext.defaultParallelism, -(-lines // LINES_PER_TASK))
+
+
+def staged_lines(raw: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, tasks: int | None = None) -> DataFrame:
     """Landed lines clustered by (delivery, block of ``block_rows`` line numbers).
 
     This is the one shuffle of raw lines. A very large file spreads over many
-    blocks, so no task holds more than one block of one delivery. Times are
-    parsed after the shuffle, where the work is spread over all partitions.
+    blocks, which are dealt to ``tasks`` tasks. Times are parsed after the shuffle,
+    where the work is spread over all partitions.
+
+    Lines take some twenty times more memory than shuffled bytes. Left to adaptive
+    execution, which packs tasks by bytes, they would have to be sorted on disk.
     """
+    tasks = tasks or tasks_for(raw.count(), raw.sparkSession)
     lines = raw.select(*DELIVERY, "line_no", "times", "type", "value", "size").withColumn("_blk", _block(block_rows))
-    return lines.repartition(*DELIVERY, "_blk").withColumn("ts_raw", parse_tick_time(F.col("times")))
+    return lines.repartition(tasks, *DELIVERY, "_blk").withColumn("ts_raw", parse_tick_time(F.col("times")))
 
 
 def block_facts(raw: DataFrame, which: str = "earliest", open_time: str = SESSION_OPEN,
@@ -162,11 +174,12 @@ def corrected_lines(
     open_time: str = SESSION_OPEN,
     clock_rule: bool = True,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Every line of the chosen deliveries with ``ts``, its time after the clock rule,
     and ``ticker``. Lines whose time text is invalid keep ``ts`` null; nothing is
     dropped here. The block columns are kept for the running sizes."""
-    staged = staged_lines(raw, block_rows)
+    staged = staged_lines(raw, block_rows, tasks)
     facts = block_facts(raw, which, open_time, clock_rule, block_rows)
     # The staged lines are already clustered by (delivery, block); a hash join
     # built on the small facts side keeps them where they are: no broadcast of

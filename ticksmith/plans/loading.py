@@ -141,7 +141,7 @@ def store_tick_data(raw: DataFrame, store: TickStore, stream: str | None = None,
         if done:
             return store.read("tick_data", done["load"])
     fresh = raw.join(log.where("src_path is not null").select("src_path"), "src_path", "left_anti")
-    rows = tk.tick_rows(TickCleaning(fresh, CleaningOptions(which="earliest")).corrected())
+    rows = tk.tick_rows(TickCleaning(fresh, CleaningOptions(which="earliest", lines=raw.count())).corrected())
     return store.read("tick_data", store.append_load(rows, "tick_data", fresh.select("src_path"), stream, batch))
 
 

@@ -18,6 +18,7 @@ The whole cleaning of every file is one lazy plan:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,7 @@ class CleaningOptions:
     clock_rule: bool = True
     spike_cutoff: float | None = None
     block_rows: int = DEFAULT_BLOCK_ROWS
+    lines: int | None = None  # an upper bound of the lines to clean; counted when None
 
 
 class TickCleaning:
@@ -53,9 +55,15 @@ class TickCleaning:
         self.raw = raw
         self.opt = options or CleaningOptions()
 
+    @cached_property
+    def tasks(self) -> int:
+        """How many tasks lines are dealt to."""
+        lines = self.raw.count() if self.opt.lines is None else self.opt.lines
+        return tk.tasks_for(lines, self.raw.sparkSession)
+
     def corrected(self) -> DataFrame:
         o = self.opt
-        return tk.corrected_lines(self.raw, o.which, o.open_time, o.clock_rule, o.block_rows)
+        return tk.corrected_lines(self.raw, o.which, o.open_time, o.clock_rule, o.block_rows, self.tasks)
 
     def sides(self) -> DataFrame:
         return tk.split_sides(self.corrected())
@@ -85,7 +93,7 @@ class TickCleaning:
     def stretches(self, buckets: DataFrame | None = None, near: str | None = None) -> DataFrame:
         """The grid of every delivery, in stretches of labels with the same values."""
         o = self.opt
-        return grid_ops.grid_stretches(self.buckets() if buckets is None else buckets, o.open_time, o.close_time, o.step_seconds, near)
+        return grid_ops.grid_stretches(self.buckets() if buckets is None else buckets, o.open_time, o.close_time, o.step_seconds, near, self.tasks)
 
     def held(self, buckets: DataFrame | None = None, near: str | None = None) -> DataFrame:
         """The snapshots in stretches, with the ticker."""
